@@ -26,30 +26,31 @@ def rank_by_draw(df: DataFrame, group_cols: list[str], draw_col: str, id_col: st
                  rank_col: str = "rank", count_col: str | None = None) -> DataFrame:
     """1-based rank within each group, ordered by a uniform [0, 1) draw, then by id.
 
-    Adds ``rank_col`` and, when ``count_col`` is given, the group size.
+    Adds ``rank_col`` and, when ``count_col`` is given, the group size. Each
+    group gets its own bucket count from its size, inside the plan, so no
+    action runs before the ranking itself.
     """
-    g = list(group_cols)
-    sizes = df.groupBy(*g).agg(F.count("*").alias("_group_n")) if g else \
-        df.agg(F.count("*").alias("_group_n"))
-    largest = sizes.agg(F.max("_group_n")).collect()[0][0] or 0
-    buckets = _bucket_count(largest)
-
-    with_bucket = df.withColumn("_bucket", F.least(F.floor(F.col(draw_col) * buckets), F.lit(buckets - 1))
-                                .cast("int"))
+    g = list(group_cols) if group_cols else ["_one"]
+    data = df if group_cols else df.withColumn("_one", F.lit(1))
+    sizes = data.groupBy(*g).agg(F.count("*").alias("_group_n"))
+    sizes = sizes.withColumn("_nb", F.greatest(F.lit(MIN_BUCKETS),
+                                               F.ceil(F.col("_group_n") / F.lit(ROWS_PER_BUCKET))).cast("int"))
+    # One row per group: the caller ranks within classes or strata, a bounded set.
+    data = data.join(F.broadcast(sizes), on=g, how="inner")
+    with_bucket = data.withColumn("_bucket", F.least(F.floor(F.col(draw_col) * F.col("_nb")),
+                                                     F.col("_nb") - 1).cast("int"))
     keys = g + ["_bucket"]
     counts = with_bucket.groupBy(*keys).agg(F.count("*").alias("_c"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) if g else \
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    if count_col:
-        total = Window.partitionBy(*g) if g else Window.partitionBy()
-        offsets = offsets.withColumn(count_col, F.sum("_c").over(total))
-    offsets = offsets.drop("_c")
+    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
 
     joined = with_bucket.join(offsets, on=keys, how="inner")
     inner = Window.partitionBy(*keys).orderBy(F.col(draw_col), F.col(id_col))
     ranked = joined.withColumn(rank_col, (F.row_number().over(inner) + F.col("_offset")).cast("long"))
-    return ranked.drop("_bucket", "_offset")
+    if count_col:
+        ranked = ranked.withColumn(count_col, F.col("_group_n"))
+    drop = ["_bucket", "_offset", "_group_n", "_nb"] + ([] if group_cols else ["_one"])
+    return ranked.drop(*drop)
 
 
 def position_by_key(df: DataFrame, key_col: str, position_col: str = "row_number") -> DataFrame:

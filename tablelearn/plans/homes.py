@@ -15,7 +15,7 @@ from tablelearn.operators.profile import (column_summary, correlation_pairs, mis
                                           nzv_report)
 from tablelearn.operators.quantiles import exact_quantiles, exact_quantiles_wide
 from tablelearn.operators.sampling import bootstrap_counts, modulo_folds, stratified_split
-from tablelearn.sources.homes import NUMERIC_COLUMNS, SALE_COLUMNS, clean_sales
+from tablelearn.sources.homes import NUMERIC_COLUMNS, SALE_COLUMNS, clean_sales, staged_clean_sales
 from tablelearn.sources.readers import read_table
 
 SEED = 123
@@ -47,7 +47,7 @@ def home_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def home_column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, nulls, min, exact quartiles, mean and max of every numeric column of the clean sales."""
-    return column_summary(clean_sales(spark, base_dir), NUMERIC_COLUMNS)
+    return column_summary(staged_clean_sales(spark, base_dir), NUMERIC_COLUMNS)
 
 
 def home_missing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ FROM (SELECT neighborhood, count(*) AS sales FROM clean GROUP BY neighborhood)
 
 def neighborhood_year_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and median price per (neighborhood, sale year), per neighborhood, and overall."""
-    clean = clean_sales(spark, base_dir).select("neighborhood", utc_year(F.col("sold_at")).alias("year"),
+    clean = staged_clean_sales(spark, base_dir).select("neighborhood", utc_year(F.col("sold_at")).alias("year"),
                                                 "sale_price")
     levels = F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_lvl")
     long = clean.select("*", levels).select(
@@ -167,7 +167,7 @@ FROM clean WINDOW w AS (PARTITION BY parcel_pid ORDER BY sold_at, sale_id)
 
 def top_neighborhoods(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     """Neighborhoods with the ten highest median prices, ties kept, with each one's dearest sale."""
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     medians = exact_quantiles_wide(clean, ["neighborhood"], "sale_price", {"median_price": 0.5})
     dearest = clean.groupBy("neighborhood").agg(
         F.max(F.struct(F.col("sale_price"), (-F.col("sale_id")).alias("neg_id"))).alias("_top"))
@@ -228,7 +228,7 @@ def split_sales(clean: DataFrame, seed: int = SEED, share: float = 0.7) -> DataF
 
 def home_price_split(spark: SparkSession, base_dir: str, seed: int = SEED, share: float = 0.7) -> DataFrame:
     """70/30 train/test split of clean sales, stratified on price quartiles, reproducible from a seed."""
-    return split_sales(clean_sales(spark, base_dir), seed, share).select("sale_id", "stratum", "split")
+    return split_sales(staged_clean_sales(spark, base_dir), seed, share).select("sale_id", "stratum", "split")
 
 
 HOME_PRICE_SPLIT_SQL = _with_clean(f"""
@@ -245,7 +245,7 @@ FROM s
 
 def home_modulo_folds(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Fold = position in ascending sale_id order modulo the fold count, plus one."""
-    return modulo_folds(clean_sales(spark, base_dir).select("sale_id"), "sale_id", folds)
+    return modulo_folds(staged_clean_sales(spark, base_dir).select("sale_id"), "sale_id", folds)
 
 
 HOME_MODULO_FOLDS_SQL = _with_clean("""
@@ -257,7 +257,7 @@ FROM clean
 
 def home_bootstrap(spark: SparkSession, base_dir: str, replicates: int = 25, seed: int = SEED) -> DataFrame:
     """Bootstrap replicates of the clean sales: draw counts per sale and out-of-bag marks."""
-    return bootstrap_counts(clean_sales(spark, base_dir).select("sale_id"), "sale_id", replicates, seed)
+    return bootstrap_counts(staged_clean_sales(spark, base_dir).select("sale_id"), "sale_id", replicates, seed)
 
 
 HOME_BOOTSTRAP_SQL = _with_clean(f"""
@@ -275,7 +275,7 @@ LEFT JOIN c ON c.replicate = r.replicate AND c.pos = p.pos
 
 def home_median_mode_impute(spark: SparkSession, base_dir: str, seed: int = SEED) -> DataFrame:
     """Fill nulls of four columns with medians and a mode learned on the train sales only."""
-    split = split_sales(clean_sales(spark, base_dir), seed)
+    split = split_sales(staged_clean_sales(spark, base_dir), seed)
     train = split.filter(F.col("split") == "train")
     fill_cols = ["lot_frontage", "total_bsmt_sf", "garage_area"]
     long = train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))

@@ -9,7 +9,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,17 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table once under the checkpoint folder and read it back.
+
+    Used where a plan reads the same derived table in several branches: the
+    branches then scan a Parquet table (with column pruning and pushed
+    filters) instead of each recomputing it, and the lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

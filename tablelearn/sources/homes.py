@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.session import stage
 from tablelearn.sources.readers import read_table
 
 # Columns of the clean sales table, in table order, before n_deliveries.
@@ -83,6 +84,11 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_sales_from_raw(read_table(spark, base_dir, "homes"))
 
 
+def staged_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales written once to the checkpoint folder, for jobs that read them in several branches."""
+    return stage(clean_sales(spark, base_dir), "clean_sales")
+
+
 def write_sales_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Ingest job: write the clean table and the quarantine table under ``out_dir``.
 
