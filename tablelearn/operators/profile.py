@@ -77,33 +77,49 @@ def missing_patterns(df: DataFrame) -> DataFrame:
                           F.col("rows").cast("long"), F.row_number().over(order).cast("int").alias("rank"))
 
 
-def nzv_report(df: DataFrame, columns: list[str], freq_cut: float = 19.0, unique_cut: float = 10.0) -> DataFrame:
-    """Frequency ratio of the two commonest values, percent unique, zero and near-zero variance flags.
-
-    Value counts are a partial aggregate; the top two counts per column come
-    from two small aggregates instead of sorting each column's values.
+def nzv_from_counts(counts: DataFrame, key_col: str, rows: DataFrame | None = None,
+                    freq_cut: float = 19.0, unique_cut: float = 10.0) -> DataFrame:
+    """Near-zero-variance flags from a table of value counts ``(key_col, value, cnt)``.
+
+    ``rows`` optionally gives the row count per key (``key_col, rows``) used
+    as the denominator of the percent unique; by default it is the number of
+    non-null values. The top two counts per key come from two small
+    aggregates instead of sorting each key's values.
     """
-    long = to_long(df, columns, value_type="string").filter(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
-    top = counts.groupBy("column_name").agg(
+    top = counts.groupBy(key_col).agg(
         F.count("*").alias("distinct"), F.sum("cnt").alias("rows"), F.max("cnt").alias("first"))
-    ranked = counts.join(top.select("column_name", "first"), on="column_name")
-    second = ranked.groupBy("column_name").agg(
+    if rows is not None:
+        top = top.drop("rows").join(rows, key_col, "left")
+    ranked = counts.join(top.select(key_col, "first"), on=key_col)
+    second = ranked.groupBy(key_col).agg(
         F.count(F.when(F.col("cnt") == F.col("first"), 1)).alias("n_first"),
         F.max(F.when(F.col("cnt") < F.col("first"), F.col("cnt"))).alias("below"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    rep = names.join(top, "column_name", "left").join(second, "column_name", "left")
+    rep = top.join(second, key_col, "left")
     second_count = F.when(F.col("n_first") >= 2, F.col("first")).otherwise(F.col("below"))
     freq_ratio = F.when(F.col("distinct") >= 2, F.col("first") / second_count)
     pct_unique = F.when(F.col("rows") > 0, F.col("distinct") / F.col("rows") * 100.0)
     zero_var = F.coalesce(F.col("distinct"), F.lit(0)) <= 1
-    rep = rep.select("column_name", freq_ratio.cast("double").alias("freq_ratio"),
+    rep = rep.select(key_col, freq_ratio.cast("double").alias("freq_ratio"),
                      pct_unique.cast("double").alias("pct_unique"), zero_var.alias("zero_var"))
     nzv = F.col("zero_var") | (F.coalesce((F.col("freq_ratio") > freq_cut) & (F.col("pct_unique") <= unique_cut),
                                           F.lit(False)))
     return rep.withColumn("nzv", nzv)
 
 
+def nzv_report(df: DataFrame, columns: list[str], freq_cut: float = 19.0, unique_cut: float = 10.0) -> DataFrame:
+    """Frequency ratio of the two commonest values, percent unique, zero and near-zero variance flags.
+
+    Value counts are a partial aggregate over the long form of the table.
+    """
+    long = to_long(df, columns, value_type="string").filter(F.col("value").isNotNull())
+    counts = long.groupBy("column_name", "value").agg(F.count("*").alias("cnt"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    rep = nzv_from_counts(counts, "column_name", freq_cut=freq_cut, unique_cut=unique_cut)
+    return names.join(rep, "column_name", "left").select(
+        "column_name", "freq_ratio", "pct_unique", F.coalesce("zero_var", F.lit(True)).alias("zero_var"),
+        F.coalesce("nzv", F.lit(True)).alias("nzv"))
+
+
 def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present, in one aggregate."""
     aggs = []
