@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform_sql
+from tablelearn.functions.levels import EMPLOYEE_ORDINALS, ordinal_code
+from tablelearn.operators.profile import to_long
+from tablelearn.operators.quantiles import exact_quantiles
+from tablelearn.operators.roc import auc_from_counts, class_counts
 from tablelearn.operators.sampling import stratified_folds, stratified_split
-from tablelearn.sources.employees import employees
+from tablelearn.sources.employees import NOMINAL, NUMERIC, employees
 
 SEED = 123
 
@@ -75,3 +79,128 @@ SELECT employee_id, repeat,
          AS fold
 FROM r
 """
+
+
+def attrition_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC of s = -monthly_income as a score for leaving, at every distinct threshold, with the AUC.
+
+    Rows collapse to one per distinct income first; the cumulative window
+    then runs over distinct incomes only, a table bounded by the pay scale.
+    """
+    emp = employees(spark, base_dir).filter(F.col("monthly_income").isNotNull())
+    counts = class_counts(emp, [], -F.col("monthly_income"), F.col("attrition") == "Yes")
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    # One row per distinct score; predicting positive when s >= t counts every score at or above t.
+    w = Window.orderBy(F.col("value").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.select("value", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"))
+    auc = auc_from_counts(counts.withColumn("_all", F.lit(1)), ["_all"]).drop("_all")
+    # The totals and the AUC are single rows.
+    curve = cum.crossJoin(F.broadcast(totals)).select(
+        F.col("value").alias("threshold"), (F.col("tp") / F.col("P")).alias("tpr"),
+        (F.col("fp") / F.col("N")).alias("fpr"))
+    start = spark.createDataFrame([(None, 0.0, 0.0)], "threshold double, tpr double, fpr double")
+    return curve.unionByName(start).crossJoin(F.broadcast(auc)).select("threshold", "tpr", "fpr", "auc")
+
+
+ATTRITION_ROC_CURVE_SQL = """
+WITH c AS (SELECT -CAST(monthly_income AS DOUBLE) AS s, sum(CASE WHEN attrition = 'Yes' THEN 1 ELSE 0 END) AS pos,
+                  sum(CASE WHEN attrition = 'Yes' THEN 0 ELSE 1 END) AS neg
+           FROM employees WHERE monthly_income IS NOT NULL GROUP BY 1),
+t AS (SELECT sum(pos) AS p, sum(neg) AS n FROM c),
+a AS (SELECT sum(pos * (coalesce(nb, 0) + 0.5 * neg)) / (max(t.p) * max(t.n)) AS auc
+      FROM (SELECT *, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS nb FROM c), t),
+r AS (SELECT s AS threshold, sum(pos) OVER (ORDER BY s DESC) / t.p AS tpr,
+             sum(neg) OVER (ORDER BY s DESC) / t.n AS fpr FROM c, t
+      UNION ALL SELECT NULL, 0.0, 0.0)
+SELECT r.threshold, r.tpr, r.fpr, a.auc FROM r, a
+"""
+
+# Numeric employee columns whose single-feature AUC is reported.
+AUC_NUMERIC = ["age", "distance_from_home", "job_level", "monthly_income", "num_companies_worked",
+               "percent_salary_hike", "stock_option_level", "total_working_years", "years_at_company",
+               "years_since_last_promotion"]
+
+
+def attrition_feature_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Single-feature AUC for leavers vs stayers over numeric and ordinal-coded columns, ranked."""
+    emp = employees(spark, base_dir)
+    feats = {c: F.col(c).cast("double") for c in AUC_NUMERIC}
+    feats.update({c: F.nullif(ordinal_code(F.col(c), levels), F.lit(0)).cast("double")
+                  for c, levels in EMPLOYEE_ORDINALS.items()})
+    long = emp.select(F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), e.alias("v"))
+                                          for n, e in feats.items()])).alias("f"), "attrition")
+    long = long.select("f.feature", F.col("f.v").alias("v"), "attrition")
+    counts = class_counts(long, ["feature"], F.col("v"), F.col("attrition") == "Yes")
+    auc = auc_from_counts(counts, ["feature"])
+    imp = F.greatest(F.col("auc"), 1.0 - F.col("auc"))
+    # One row per feature: a small table.
+    rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature")))
+    return auc.withColumn("importance", imp).withColumn("rank", rank.cast("int"))
+
+
+def attrition_feature_auc_sql() -> str:
+    parts = [f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v, attrition FROM employees" for c in AUC_NUMERIC]
+    for c, levels in EMPLOYEE_ORDINALS.items():
+        arr = ", ".join(f"'{v}'" for v in levels)
+        parts.append(f"SELECT '{c}', CAST(nullif(list_position([{arr}], {c}), 0) AS DOUBLE), attrition FROM employees")
+    long = "\n  UNION ALL ".join(parts)
+    return f"""
+WITH long AS ({long}),
+c AS (SELECT feature, v, sum((attrition = 'Yes')::INT) AS pos, sum((attrition <> 'Yes')::INT) AS neg
+      FROM long WHERE v IS NOT NULL GROUP BY feature, v),
+b AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY feature ORDER BY v
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM c),
+a AS (SELECT feature, sum(pos * (nb + 0.5 * neg)) / (sum(pos) * sum(neg)) AS auc FROM b GROUP BY feature)
+SELECT feature, auc, greatest(auc, 1 - auc) AS importance,
+       CAST(row_number() OVER (ORDER BY greatest(auc, 1 - auc) DESC, feature) AS INTEGER) AS rank FROM a
+"""
+
+
+def design_matrix(emp: DataFrame) -> DataFrame:
+    """Long design matrix (employee_id, feature, value) of the employee table.
+
+    Ordinals become 1..L codes; other strings (attrition aside) become
+    indicators of every level but the alphabetically first; numerics are
+    median-filled, centred and divided by their sample SD (a constant column
+    is only centred). Level lists and the per-column statistics are small
+    aggregates; the encoding itself is one projection per row.
+    """
+    stats_cols = [c for c in NUMERIC if c in emp.columns]
+    medians = exact_quantiles(to_long(emp, stats_cols), ["column_name"], "value", [0.5])
+    med = {r.column_name: r.value for r in medians.collect()}
+    filled = emp.select("employee_id", *NOMINAL, *EMPLOYEE_ORDINALS,
+                        *[F.coalesce(F.col(c).cast("double"), F.lit(med.get(c))).alias(c) for c in stats_cols])
+    moments = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in stats_cols],
+                         *[F.stddev_samp(c).alias(f"s_{c}") for c in stats_cols]).first()
+    levels = level_lists(emp, NOMINAL)
+    feats = []
+    for c, lv in EMPLOYEE_ORDINALS.items():
+        feats.append((c, ordinal_code(F.col(c), lv).cast("double")))
+    for c in NOMINAL:
+        for v in levels[c][1:]:
+            feats.append((f"{c}_{v}", (F.col(c) == F.lit(v)).cast("double")))
+    for c in stats_cols:
+        m, s = moments[f"m_{c}"], moments[f"s_{c}"]
+        centred = F.col(c) - F.lit(m)
+        feats.append((c, centred / F.lit(s) if s and s > 0 else centred))
+    long = filled.select("employee_id", F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), e.alias("value"))
+                                                            for n, e in feats])).alias("f"))
+    return long.select("employee_id", "f.feature", "f.value")
+
+
+def level_lists(df: DataFrame, columns: list[str], max_levels: int = 1000) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels per categorical column (bounded; an error beyond ``max_levels``)."""
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))
+                                         for c in columns])).alias("e")).select("e.c", "e.v")
+    rows = long.filter(F.col("v").isNotNull()).distinct().limit(max_levels * len(columns) + 1).collect()
+    if len(rows) > max_levels * len(columns):
+        raise ValueError("too many categorical levels to encode as indicators")
+    out = {c: [] for c in columns}
+    for r in rows:
+        out[r.c].append(r.v)
+    return {c: sorted(v) for c, v in out.items()}
+
+
+def employee_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every employee encoded as numeric features, one row per (employee, feature)."""
+    return design_matrix(employees(spark, base_dir))
