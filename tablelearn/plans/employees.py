@@ -4,11 +4,16 @@ Each ``*_SQL`` constant restates a job's result in DuckDB SQL over the
 delivered tables; the tests compare the two.
 """
 
+import math
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform_sql
 from tablelearn.functions.levels import EMPLOYEE_ORDINALS, ordinal_code
+from tablelearn.operators.clustering import assign_nearest, best_kmeans
+from tablelearn.operators.glm import column_scales, logit_fit, prepare, profile_interval, wald_rows
 from tablelearn.operators.profile import to_long
 from tablelearn.operators.quantiles import exact_quantiles
 from tablelearn.operators.roc import auc_from_counts, class_counts
@@ -156,8 +161,8 @@ SELECT feature, auc, greatest(auc, 1 - auc) AS importance,
 """
 
 
-def design_matrix(emp: DataFrame) -> DataFrame:
-    """Long design matrix (employee_id, feature, value) of the employee table.
+def design_features(emp: DataFrame) -> tuple[DataFrame, list[tuple[str, F.Column]]]:
+    """The employee table prepared for encoding, and (feature name, expression) pairs over it.
 
     Ordinals become 1..L codes; other strings (attrition aside) become
     indicators of every level but the alphabetically first; numerics are
@@ -168,7 +173,7 @@ def design_matrix(emp: DataFrame) -> DataFrame:
     stats_cols = [c for c in NUMERIC if c in emp.columns]
     medians = exact_quantiles(to_long(emp, stats_cols), ["column_name"], "value", [0.5])
     med = {r.column_name: r.value for r in medians.collect()}
-    filled = emp.select("employee_id", *NOMINAL, *EMPLOYEE_ORDINALS,
+    filled = emp.select("employee_id", "attrition", *NOMINAL, *EMPLOYEE_ORDINALS,
                         *[F.coalesce(F.col(c).cast("double"), F.lit(med.get(c))).alias(c) for c in stats_cols])
     moments = filled.agg(*[F.avg(c).alias(f"m_{c}") for c in stats_cols],
                          *[F.stddev_samp(c).alias(f"s_{c}") for c in stats_cols]).first()
@@ -183,11 +188,24 @@ def design_matrix(emp: DataFrame) -> DataFrame:
         m, s = moments[f"m_{c}"], moments[f"s_{c}"]
         centred = F.col(c) - F.lit(m)
         feats.append((c, centred / F.lit(s) if s and s > 0 else centred))
+    return filled, feats
+
+
+def design_matrix(emp: DataFrame) -> DataFrame:
+    """Long design matrix (employee_id, feature, value) of the employee table."""
+    filled, feats = design_features(emp)
     long = filled.select("employee_id", F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), e.alias("value"))
                                                             for n, e in feats])).alias("f"))
     return long.select("employee_id", "f.feature", "f.value")
 
 
+def design_vectors(emp: DataFrame) -> DataFrame:
+    """(employee_id, attrition, x array, features vector): the same encoding, one row per employee."""
+    filled, feats = design_features(emp)
+    out = filled.select("employee_id", "attrition", F.array(*[e for _, e in feats]).alias("x"))
+    return out.withColumn("features", array_to_vector("x"))
+
+
 def level_lists(df: DataFrame, columns: list[str], max_levels: int = 1000) -> dict[str, list[str]]:
     """Sorted distinct non-null levels per categorical column (bounded; an error beyond ``max_levels``)."""
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))
@@ -204,3 +222,37 @@ def level_lists(df: DataFrame, columns: list[str], max_levels: int = 1000) -> di
 def employee_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every employee encoded as numeric features, one row per (employee, feature)."""
     return design_matrix(employees(spark, base_dir))
+
+
+def employee_mixed_kmeans(spark: SparkSession, base_dir: str, k: int = 6, starts: int = 10,
+                          seed: int = SEED) -> DataFrame:
+    """Six clusters of employees on their encoded features (best of ten starts)."""
+    vectors = design_vectors(employees(spark, base_dir))
+    centres, _ = best_kmeans(vectors, "features", k, starts=starts, seed=seed)
+    return assign_nearest(vectors, "x", centres).select("employee_id", "cluster", "sq_distance")
+
+
+def attrition_logistic(spark: SparkSession, base_dir: str, level: float = 0.95) -> DataFrame:
+    """Logistic regression of leaving on overtime, income and companies worked.
+
+    Coefficients with Wald statistics, odds ratios, and profile-likelihood
+    intervals on the log-odds and odds-ratio scales.
+    """
+    emp = employees(spark, base_dir)
+    xs = {"over_time_Yes": (F.col("over_time") == "Yes").cast("double"),
+          "monthly_income": F.col("monthly_income"), "num_companies_worked": F.col("num_companies_worked")}
+    data = prepare(emp, (F.col("attrition") == "Yes").cast("double"), xs)
+    try:
+        scale = column_scales(data, len(xs))
+        fit = logit_fit(data, list(xs), scale)
+        rows = []
+        for i, (term, est, se, z, p) in enumerate(wald_rows(fit)):
+            lo, hi = profile_interval(data, fit, scale, i, level)
+            rows.append(tuple(float(v) if v is not None else None for v in
+                              (est, se, z, p, math.exp(est), lo, hi, math.exp(lo), math.exp(hi))))
+            rows[-1] = (term,) + rows[-1]
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, "
+                                       "p_value double, odds_ratio double, lower double, upper double, "
+                                       "or_lower double, or_upper double")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.distributions import t_quantile
+from tablelearn.operators.clustering import assign_nearest, best_kmeans
 from tablelearn.operators.linear import coefficient_rows, fitted_expr, leverage_expr, ols_fit
 from tablelearn.operators.power import power_lambdas
+from tablelearn.operators.scaling import standardized_vectors
 from tablelearn.sources.homes import NUMERIC_COLUMNS, staged_clean_sales
 
 
@@ -72,3 +74,22 @@ def home_power_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Maximum-likelihood Yeo-Johnson and Box-Cox powers of every numeric clean-sales column."""
     return power_lambdas(staged_clean_sales(spark, base_dir), NUMERIC_COLUMNS)
 
+
+
+# Numeric sale columns used for clustering: all but price and location.
+CLUSTER_COLUMNS = [c for c in NUMERIC_COLUMNS if c not in ("sale_price", "latitude", "longitude")]
+
+
+def home_cluster_profile(spark: SparkSession, base_dir: str, k: int = 8, starts: int = 10,
+                         seed: int = 123) -> DataFrame:
+    """Eight clusters of clean sales on standardized numerics, profiled by member means per feature."""
+    clean = staged_clean_sales(spark, base_dir)
+    vectors = standardized_vectors(clean, CLUSTER_COLUMNS, ["sale_id"])
+    centres, _ = best_kmeans(vectors, "features", k, starts=starts, seed=seed)
+    assigned = assign_nearest(vectors, "z", centres)
+    means = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"), *[F.avg(F.col("z")[i]).alias(f"f{i}") for i in range(len(CLUSTER_COLUMNS))])
+    long = means.select("cluster", "size", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"f{i}").alias("mean_z")) for i, c in enumerate(CLUSTER_COLUMNS)
+    ])).alias("e"))
+    return long.select("cluster", "e.feature", F.col("size").cast("long"), "e.mean_z")
