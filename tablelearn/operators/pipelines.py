@@ -1,0 +1,83 @@
+"""Preprocessing learned on training rows, as persistable ``pyspark.ml`` stages.
+
+Every learned value (medians, kept levels, indicator vocabularies, means and
+SDs) lives in a fitted pipeline stage, so a saved model scores new rows
+exactly like the fitted one, and unseen levels or nulls never fail: rare or
+unseen levels pool into ``other`` or the keep bucket, numeric nulls take the
+training median.
+"""
+
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.feature import (Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
+                                VectorAssembler)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablelearn.operators.profile import nzv_report
+
+
+def frequent_levels(train: DataFrame, column: str, min_share: float) -> list[str]:
+    """Levels holding at least ``min_share`` of the training rows (a short list by construction)."""
+    counts = train.groupBy(column).count().filter(F.col(column).isNotNull())
+    total = train.count()
+    rows = counts.filter(F.col("count") >= min_share * total).collect()
+    return sorted(r[column] for r in rows)
+
+
+def pool_levels_stage(column: str, keep: list[str], other: str = "other") -> SQLTransformer:
+    """Map every level outside ``keep`` (unseen ones included) to ``other``."""
+    quoted = ", ".join("'" + v.replace("'", "''") + "'" for v in keep) or "NULL"
+    return SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN {column} IN ({quoted}) THEN {column} ELSE '{other}' END AS {column}__pooled "
+        "FROM __THIS__"))
+
+
+def informative_columns(train: DataFrame, columns: list[str]) -> list[str]:
+    """Columns of ``columns`` that are not near-zero-variance on the training rows."""
+    flags = {r.column_name: r.nzv for r in nzv_report(train, columns).collect()}
+    return [c for c in columns if not flags.get(c, True)]
+
+
+def preprocessing_stages(numeric: list[str], nominal: list[str], prefix: str = "") -> list:
+    """Median imputation, indicator coding (keep bucket for unseen levels), assembly, centring and scaling."""
+    stages = []
+    imputed = [f"{c}__imp" for c in numeric]
+    if numeric:
+        stages.append(Imputer(inputCols=numeric, outputCols=imputed, strategy="median"))
+    idx = [f"{c}__idx" for c in nominal]
+    ohe = [f"{c}__ohe" for c in nominal]
+    if nominal:
+        stages.append(StringIndexer(inputCols=nominal, outputCols=idx, handleInvalid="keep",
+                                    stringOrderType="alphabetAsc"))
+        stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True))
+    stages.append(VectorAssembler(inputCols=imputed + ohe, outputCol=f"{prefix}raw_features", handleInvalid="keep"))
+    stages.append(StandardScaler(inputCol=f"{prefix}raw_features", outputCol="features", withMean=True,
+                                 withStd=True))
+    return stages
+
+
+def pipeline(stages: list) -> Pipeline:
+    return Pipeline(stages=stages)
+
+
+def tune_on_prepared(train: DataFrame, prep_stages: list, estimator, grid, evaluator, folds: int, seed: int,
+                     parallelism: int = 4):
+    """Fit preprocessing once on ``train``, cross-validate only the estimator on the prepared rows.
+
+    Preprocessing is learned from all training rows (as the model will be
+    used), so the folds only differ in what the estimator sees; the prepared
+    feature table is persisted once instead of being rebuilt for every fold
+    and candidate. Returns (PipelineModel of preprocessing + best estimator,
+    the cross-validation model).
+    """
+    prep = Pipeline(stages=prep_stages).fit(train)
+    prepared = prep.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+                            seed=seed, parallelism=parallelism)
+        cv_model = cv.fit(prepared)
+    finally:
+        prepared.unpersist()
+    return PipelineModel(stages=list(prep.stages) + [cv_model.bestModel]), cv_model

@@ -6,7 +6,11 @@ delivered tables; the tests compare the two.
 
 import math
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +18,12 @@ from tablelearn.functions.keyed import keyed_uniform_sql
 from tablelearn.functions.levels import EMPLOYEE_ORDINALS, ordinal_code
 from tablelearn.operators.clustering import assign_nearest, best_kmeans
 from tablelearn.operators.glm import column_scales, logit_fit, prepare, profile_interval, wald_rows
+from tablelearn.operators.pipelines import informative_columns, preprocessing_stages, tune_on_prepared
 from tablelearn.operators.profile import to_long
 from tablelearn.operators.quantiles import exact_quantiles
 from tablelearn.operators.roc import auc_from_counts, class_counts
 from tablelearn.operators.sampling import stratified_folds, stratified_split
-from tablelearn.sources.employees import NOMINAL, NUMERIC, employees
+from tablelearn.sources.employees import NOMINAL, NUMERIC, employees, with_label
 
 SEED = 123
 
@@ -256,3 +261,36 @@ def attrition_logistic(spark: SparkSession, base_dir: str, level: float = 0.95)
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, z_value double, "
                                        "p_value double, odds_ratio double, lower double, upper double, "
                                        "or_lower double, or_upper double")
+
+
+# Candidate penalties and mixings of the attrition classifier.
+CLASSIFIER_REG_PARAMS = [0.001, 0.01, 0.05]
+CLASSIFIER_MIXINGS = [0.0, 0.5, 1.0]
+
+
+def attrition_preprocessing(train: DataFrame) -> list:
+    """Ordinal codes, median imputation, indicators and scaling, learned on ``train``."""
+    ordinal_sql = ", ".join(
+        f"CAST(array_position(array({', '.join(repr(v) for v in lv)}), {c}) AS DOUBLE) AS {c}__ord"
+        for c, lv in EMPLOYEE_ORDINALS.items())
+    ordinals = SQLTransformer(statement=f"SELECT *, {ordinal_sql} FROM __THIS__")
+    coded = ordinals.transform(train)
+    numeric = informative_columns(coded, [c for c in NUMERIC] + [f"{c}__ord" for c in EMPLOYEE_ORDINALS])
+    return [ordinals] + preprocessing_stages(numeric, NOMINAL)
+
+
+def attrition_classifier(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = SEED) -> DataFrame:
+    """Held-out employees with their label and the cross-validated elastic-net probability of leaving."""
+    emp = with_label(employees(spark, base_dir))
+    split = stratified_split(emp, "employee_id", "attrition", share=0.7, seed=seed, salt="split")
+    split = split.withColumn("monthly_income", F.col("monthly_income").cast("double")).withColumn(
+        "num_companies_worked", F.col("num_companies_worked").cast("double")).cache()
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=False, maxIter=100)
+    grid = ParamGridBuilder().addGrid(lr.regParam, CLASSIFIER_REG_PARAMS).addGrid(
+        lr.elasticNetParam, CLASSIFIER_MIXINGS).build()
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    model, _ = tune_on_prepared(train, attrition_preprocessing(train), lr, grid, evaluator, folds, seed)
+    scored = model.transform(test)
+    return scored.select("employee_id", "label", vector_to_array("probability")[1].alias("probability"))
