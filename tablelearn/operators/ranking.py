@@ -78,3 +78,32 @@ def position_by_key(df: DataFrame, key_col: str, position_col: str = "row_number
     inner = Window.partitionBy("_bucket").orderBy(F.col(key_col))
     ranked = joined.withColumn(position_col, (F.row_number().over(inner) - 1 + F.col("_offset")).cast("long"))
     return ranked.drop("_bucket", "_offset")
+
+
+def rank_by_value(df: DataFrame, value_col: str, id_col: str, descending: bool = True,
+                  rank_col: str = "rank") -> DataFrame:
+    """1-based rank over the whole table by a numeric value (descending by default), ties by ascending id.
+
+    Range buckets on the value come from approximate quantiles, so equal
+    values share a bucket; the bucket offsets are a table of at most a few
+    thousand rows, and rows are numbered inside their bucket only.
+    """
+    n = df.count()
+    if n == 0:
+        return df.withColumn(rank_col, F.lit(None).cast("long"))
+    sign = -1.0 if descending else 1.0
+    keyed = df.withColumn("_key", F.col(value_col).cast("double") * F.lit(sign))
+    buckets = _bucket_count(n)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = keyed.approxQuantile("_key", probs, 1.0 / (4 * buckets)) if probs else []
+    splits = [-math.inf] + sorted(set(float(c) for c in cuts if c is not None)) + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket_d", handleInvalid="keep")
+    with_bucket = bucketizer.transform(keyed).withColumn("_bucket", F.col("_bucket_d").cast("int")).drop("_bucket_d")
+    counts = with_bucket.groupBy("_bucket").agg(F.count("*").alias("_c"))
+    # At most one row per bucket: the bucket count is chosen above, so this broadcast is bounded.
+    offsets = counts.withColumn("_offset", F.coalesce(
+        F.sum("_c").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = with_bucket.join(F.broadcast(offsets.drop("_c")), on="_bucket", how="inner")
+    inner = Window.partitionBy("_bucket").orderBy(F.col("_key"), F.col(id_col))
+    ranked = joined.withColumn(rank_col, (F.row_number().over(inner) + F.col("_offset")).cast("long"))
+    return ranked.drop("_bucket", "_offset", "_key")
