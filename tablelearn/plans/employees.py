@@ -5,6 +5,7 @@ delivered tables; the tests compare the two.
 """
 
 import math
+import os
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -23,6 +24,7 @@ from tablelearn.operators.profile import to_long
 from tablelearn.operators.quantiles import exact_quantiles
 from tablelearn.operators.roc import auc_from_counts, class_counts
 from tablelearn.operators.sampling import stratified_folds, stratified_split
+from tablelearn.session import scratch_folder
 from tablelearn.sources.employees import NOMINAL, NUMERIC, employees, with_label
 
 SEED = 123
@@ -291,6 +293,12 @@ def attrition_classifier(spark: SparkSession, base_dir: str, folds: int = 10, se
     grid = ParamGridBuilder().addGrid(lr.regParam, CLASSIFIER_REG_PARAMS).addGrid(
         lr.elasticNetParam, CLASSIFIER_MIXINGS).build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    model, _ = tune_on_prepared(train, attrition_preprocessing(train), lr, grid, evaluator, folds, seed)
+    model, cv = tune_on_prepared(train, attrition_preprocessing(train), lr, grid, evaluator, folds, seed)
+    out = scratch_folder(spark, "attrition_classifier")
+    model.write().overwrite().save(os.path.join(out, "model"))
+    results = [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m), float(sd))
+               for pm, m, sd in zip(grid, cv.avgMetrics, cv.stdMetrics)]
+    spark.createDataFrame(results, "reg_param double, mixing double, cv_auc double, cv_auc_sd double") \
+        .write.mode("overwrite").parquet(os.path.join(out, "cv_results"))
     scored = model.transform(test)
     return scored.select("employee_id", "label", vector_to_array("probability")[1].alias("probability"))

@@ -16,7 +16,9 @@ from tablelearn.operators.profile import (column_summary, correlation_pairs, mis
 from tablelearn.operators.quantiles import exact_quantiles, exact_quantiles_wide
 from tablelearn.operators.sampling import bootstrap_counts, modulo_folds, stratified_split
 from tablelearn.sources.homes import NUMERIC_COLUMNS, SALE_COLUMNS, clean_sales, staged_clean_sales
+from tablelearn.session import scratch_folder
 from tablelearn.sources.readers import read_table
+from tablelearn.sources.sales_table import SalesTable
 
 SEED = 123
 
@@ -318,3 +320,25 @@ def home_missing_summary_sql() -> str:
 
 
 __all__ = ["SALE_COLUMNS"]
+
+
+def home_sales_upsert(spark: SparkSession, base_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Clean sales built from deliveries recorded before ``cutoff`` (UTC), then merged with the later ones.
+
+    The stored table lives under the checkpoint folder; the later deliveries
+    arrive as one batch, merged in place. The result equals a full ingest of
+    all deliveries.
+    """
+    raw = read_table(spark, base_dir, "homes")
+    at = F.to_timestamp(F.lit(cutoff))
+    table = SalesTable(spark, scratch_folder(spark, "sales_table"))
+    table.create(raw.filter(F.col("recorded_at") < at), "initial")
+    table.merge(raw.filter(F.col("recorded_at") >= at), f"from-{cutoff}")
+    return table.clean()
+
+
+# A full ingest restricted to the merged table's columns: the merge must equal it.
+HOME_SALES_UPSERT_SQL = f"""
+SELECT sale_id, parcel_pid, recorded_at, sold_at, neighborhood, overall_qual, gr_liv_area, sale_price, n_deliveries
+FROM ({CLEAN_SALES_SQL})
+"""
