@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelearn.operators.medoids import assign_medoids, clara
 from tablelearn.operators.neighbours import nearest_neighbours
 from tablelearn.sources.digits import accepted_images
 
@@ -113,3 +114,11 @@ def recall_against_exact(approx: DataFrame, exact: DataFrame) -> float:
                       ["image_id", "neighbour_id"], "left")
     per = hit.groupBy("image_id").agg(F.avg(F.coalesce("ok", F.lit(0))).alias("r"))
     return float(per.agg(F.avg("r")).first()[0] or np.nan)
+
+
+def digit_medoids(spark: SparkSession, base_dir: str, k: int = 10, samples: int = 5, sample_size: int = 400,
+                  seed: int = 123) -> DataFrame:
+    """Ten medoid images searched on samples and costed on all training images; each image's nearest medoid."""
+    points = _points(accepted_images(spark, base_dir, "train")).persist()
+    ids, _ = clara(points, k, samples=samples, sample_size=sample_size, seed=seed)
+    return assign_medoids(points, ids).select(F.col("id").alias("image_id"), "medoid_id", "distance")
