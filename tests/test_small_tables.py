@@ -39,3 +39,13 @@ def test_sample_superset(spark, sf01):
     small = {r.image_id for r in D.digit_sample(spark, sf01, n=50).collect()}
     large = {r.image_id for r in D.digit_sample(spark, sf01, n=120).collect()}
     assert len(small) == 50 and len(large) == 120 and small <= large
+
+
+def test_digit_classifier_accuracy(spark, sf01):
+    from pyspark.sql import functions as F
+    from tablelearn.plans.digits import digit_classifier
+    out = digit_classifier(spark, sf01).cache()
+    acc = out.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+    assert acc >= 0.8
+    assert out.filter((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+    assert out.filter((F.col("predicted") < 0) | (F.col("predicted") > 9)).count() == 0
