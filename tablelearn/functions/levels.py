@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 OVERALL_QUAL = ["Very_Poor", "Poor", "Fair", "Below_Average", "Average", "Above_Average",
                 "Good", "Very_Good", "Excellent", "Very_Excellent"]
 
-# Ordered levels of the employee survey columns, lowest to highest.
+# Ordered levels of the employee questionnaire columns, lowest to highest.
 EDUCATION = ["Below_College", "College", "Bachelor", "Master", "Doctor"]
 SATISFACTION = ["Low", "Medium", "High", "Very_High"]
 WORK_LIFE_BALANCE = ["Bad", "Good", "Better", "Best"]
