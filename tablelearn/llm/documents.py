@@ -26,7 +26,7 @@ def with_text_tag(docs: DataFrame) -> DataFrame:
     ``tag``, so rows that share a ``doc_id`` are still judged one by one.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.hash(text).alias("tag"))
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), F.hash(text).alias("tag"))
 
 
 def same_document(left: DataFrame, right: DataFrame) -> Column:

@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 SAMPLE_DOCS, EM_PASSES = 200, 2
 #: Probability of a character that no piece covers.
 UNSEEN = 1e-7
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -87,6 +87,11 @@ class LanguageModel:
     languages: tuple[str, ...]
     probs: dict[str, tuple[float, ...]]
 
+    @cached_property
+    def scorer(self) -> WordScorer:
+        """One per process, so that tasks share the words scored so far."""
+        return WordScorer(self)
+
 
 def fit_language_model(docs: DataFrame, vocabulary_path: str, sample_docs: int = SAMPLE_DOCS,
                        passes: int = EM_PASSES) -> LanguageModel:
@@ -179,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        scorer = WordScorer(model)
+        scorer = model.scorer
         for batch in batches:
             langs, scores = [], []
             for text in batch.column("text"):

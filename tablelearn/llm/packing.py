@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablelearn.functions.broadcast import bounded_broadcast
 from tablelearn.llm.documents import read_documents
 from tablelearn.llm.tokens import default_tokenizer, load_tokenizer
 from tablelearn.session import stage
@@ -109,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, window: i
                           F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     totals = {r["source"]: r["n"] for r in shares.groupBy("source").agg(F.sum("n").alias("n")).collect()}
     parts = max(1, -(-sum(totals.values()) // partition_tokens))
-    placed = tokens.join(bases, tokens["source"].eqNullSafe(F.col("_source")) & (tokens["part"] == F.col("_part")))
+    placed = tokens.join(bounded_broadcast(bases), tokens["source"].eqNullSafe(F.col("_source")) & (tokens["part"] == F.col("_part")))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut each document where its source's stream passes from one partition to the next."""
