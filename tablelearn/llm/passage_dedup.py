@@ -37,7 +37,7 @@ def repeated_passages(texts: DataFrame, length: int = PASSAGE_WORDS, core: int =
 
     A null ``doc_id`` counts as larger than any other.
     """
-    runs = stage(text_runs(texts, word_hashes, core, length), "passage-paths")
+    runs = stage(text_runs(texts, word_hashes, core, length).drop("loops"), "passage-paths")
     path = ["name", "content", "n"]
     paths = stage(runs.groupBy(*path).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("places")), "passage-nodes")
     names = paths.groupBy("name").agg(F.count("*").alias("branches"), F.sum("places").alias("all")).where(F.col("all") > 1)

@@ -14,7 +14,7 @@ from tablelearn.llm.rolling import window_runs
 
 #: Elements that are hashed together.
 BLOCK_ELEMENTS = 1 << 18
-RUNS = "doc_id bigint, tag int, start int, n int, name bigint, content bigint"
+RUNS = "doc_id bigint, tag int, start int, n int, name bigint, content bigint, loops boolean"
 
 
 def text_runs(texts: DataFrame, elements: Callable[[str], np.ndarray], core: int, length: int) -> DataFrame:
@@ -35,12 +35,12 @@ def text_runs(texts: DataFrame, elements: Callable[[str], np.ndarray], core: int
                 yield made(batch, rows, held)
 
     def made(batch, rows, held):
-        text, start, n, name, content = window_runs(np.concatenate(held), np.array([len(x) for x in held]), core, length)
+        text, start, n, name, content, loops = window_runs(np.concatenate(held), np.array([len(x) for x in held]), core, length)
         which = pa.array(np.array(rows)[text])
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(which), batch.column("tag").take(which), pa.array(start.astype(np.int32)),
-             pa.array(n.astype(np.int32)), pa.array(name.view(np.int64)), pa.array(content.view(np.int64))],
-            ["doc_id", "tag", "start", "n", "name", "content"])
+             pa.array(n.astype(np.int32)), pa.array(name.view(np.int64)), pa.array(content.view(np.int64)), pa.array(loops)],
+            ["doc_id", "tag", "start", "n", "name", "content", "loops"])
 
     return texts.mapInArrow(runs, RUNS)
 

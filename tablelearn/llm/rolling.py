@@ -53,22 +53,30 @@ def window_runs(elements: np.ndarray, sizes: np.ndarray, core: int, length: int)
     """Runs of windows over concatenated texts of ``sizes`` elements.
 
     Returns, per run: text number, start in the text, number of windows, name,
-    and a hash of everything the run's windows cover.
+    a hash of everything the run's windows cover, and whether windows of the run
+    may equal each other (the string that names it occurs in it twice).
     """
     windows = np.maximum(sizes - length + 1, 0)
     total = int(windows.sum())
     if not total:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2 + (np.empty(0, bool),)
     text = np.repeat(np.arange(len(sizes)), windows)
     within = np.arange(total) - np.repeat(np.cumsum(windows) - windows, windows)
     begin = (np.cumsum(sizes) - sizes)[text]
     rolled = RollingHash(elements)
     cores = mixed(rolled(np.arange(len(elements) - core + 1), core))
-    name = _sliding_min(cores, length - core + 1)[begin + within]
+    at, last = begin + within, length - core
+    name = _sliding_min(cores, last + 1)[at]
     first = np.flatnonzero(np.r_[True, (name[1:] != name[:-1]) | (text[1:] != text[:-1])])
     counts = np.diff(np.r_[first, total])
     if counts.max() > RUN_WINDOWS:
         first = np.concatenate([np.arange(a, a + n, RUN_WINDOWS) for a, n in zip(first, counts)])
         counts = np.diff(np.r_[first, total])
-    at = begin[first] + within[first]
-    return text[first], within[first], counts, name[first], mixed(rolled(at, counts + length - 1) + np.uint64(1))
+    opens, closes = cores[at] == name, cores[at + last] == name
+    never = len(elements)
+    low = np.minimum(np.minimum.reduceat(np.where(opens, at, never), first),
+                     np.minimum.reduceat(np.where(closes, at + last, never), first))
+    high = np.maximum(np.maximum.reduceat(np.where(opens, at, -1), first),
+                      np.maximum.reduceat(np.where(closes, at + last, -1), first))
+    covered = mixed(rolled(at[first], counts + length - 1) + np.uint64(1))
+    return text[first], within[first], counts, name[first], covered, low < high

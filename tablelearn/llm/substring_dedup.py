@@ -91,9 +91,10 @@ def repeated_strings(texts: DataFrame, length: int = REPEAT_BYTES, core: int = C
     """Byte spans (``start``, ``size``) covered by strings of ``length`` bytes that start at two places or more."""
     runs = stage(text_runs(texts, byte_hashes, core, length), "string-runs")
     run = ["name", "content", "n"]
-    stretches = stage(runs.groupBy(*run).agg(F.count("*").alias("places"), F.min(F.struct(
+    stretches = stage(runs.groupBy(*run).agg(F.count("*").alias("places"), F.first("loops").alias("loops"), F.min(F.struct(
         F.coalesce("doc_id", F.lit(-2**63)).alias("order"), "doc_id", "tag", "start")).alias("first")), "string-stretches")
-    names = stretches.groupBy("name").agg(F.count("*").alias("different")).where("different > 1")
+    names = stretches.groupBy("name").agg(F.count("*").alias("different"), F.max("loops").alias("loops")).where(
+        "different > 1 or loops").drop("loops")
     mixed_names = stage(stretches.join(names, "name").select(
         "name", "n", "places", "different", "first.doc_id", "first.tag", "first.start"), "string-names")
     copies = runs.join(stretches.where("places > 1").select(*run), run).select(
