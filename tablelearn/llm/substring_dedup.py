@@ -27,8 +27,8 @@ from tablelearn.llm.rolling import RollingHash, mixed
 from tablelearn.session import stage
 
 REPEAT_BYTES, CORE_BYTES = 400, 48
-#: Different stretches under one name that share a suffix array; beyond that, whole strings are counted instead.
-ARRAY_MEMBERS = 256
+#: Suffixes in one array, which bounds its memory; names with more count whole strings instead.
+ARRAY_SUFFIXES = 20_000
 
 _BYTE_HASH = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -49,54 +49,78 @@ def common_prefix(a: bytes, b: bytes, known: int) -> int:
     return low
 
 
-def maximal_repeats(stretches: list[tuple[bytes, int]], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Size and places (stretch, start) of each maximal repeat of at least ``length`` bytes.
+class RepeatTree:
+    """Suffix array over some stretches, and the maximal repeats of at least ``length`` bytes in it.
 
     A stretch is (text, number of suffixes): suffixes start at its first bytes and
     run to its end. Its first byte counts as preceded by something unique.
+    ``places`` lists (stretch, start) in suffix order; each entry of ``repeats``
+    is (size, first, last) and stands for the places from ``first`` to ``last``.
     """
-    suffixes = sorted((text[i:], k, i) for k, (text, n) in enumerate(stretches) for i in range(n))
-    begin, prefix = 0, None
-    for end in range(len(suffixes) + 1):
-        if end < len(suffixes) and prefix is not None and suffixes[end][0].startswith(prefix):
-            continue
-        if end - begin > 1:
-            members = suffixes[begin:end]
-            before = [stretches[k][0][i - 1] if i else -1 - k for _, k, i in members]
-            if len(set(before)) > 1:
-                yield from _intervals(members, before, length)
-        if end < len(suffixes):
-            begin, prefix = end, suffixes[end][0][:length]
-
-
-def _intervals(members: list, before: list[int], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Stack scan over suffixes that all share their first ``length`` bytes."""
-    shared = [common_prefix(a[0], b[0], length) for a, b in zip(members, members[1:])] + [0]
-    stack: list[tuple[int, int]] = []
-    for i, size in enumerate(shared):
-        left = i
-        while stack and stack[-1][0] > size:
-            depth, left = stack.pop()
-            if len(set(before[left:i + 1])) > 1:
-                yield depth, [(k, at) for _, k, at in members[left:i + 1]]
-        if size and (not stack or stack[-1][0] < size):
-            stack.append((size, left))
+
+    def __init__(self, stretches: list[tuple[bytes, int]], length: int):
+        places = [(k, i) for k, (_, n) in enumerate(stretches) for i in range(n)]
+        suffixes = [stretches[k][0][i:] for k, i in places]
+        order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+        self.places = [places[j] for j in order]
+        self.repeats: list[tuple[int, int, int]] = []
+        suffixes = [suffixes[j] for j in order]
+        begin = 0
+        for end in range(1, len(suffixes) + 1):
+            if end == len(suffixes) or not suffixes[end].startswith(suffixes[begin][:length]):
+                if end - begin > 1:
+                    self._scan(stretches, suffixes, begin, end, length)
+                begin = end
+
+    def _scan(self, stretches, suffixes, begin: int, end: int, length: int) -> None:
+        """Stack scan over neighbours that share ``length`` bytes; keeps intervals with different bytes before them."""
+        changes, last = [0], None
+        for k, i in self.places[begin:end]:
+            before = stretches[k][0][i - 1] if i else -1 - k
+            changes.append(changes[-1] + (before != last))
+            last = before
+        if changes[-1] == 1:
+            return
+        stack: list[tuple[int, int]] = []
+        for j in range(begin, end):
+            size = common_prefix(suffixes[j], suffixes[j + 1], length) if j + 1 < end else 0
+            left = j
+            while stack and stack[-1][0] > size:
+                depth, left = stack.pop()
+                if changes[j - begin + 1] > changes[left - begin + 1]:
+                    self.repeats.append((depth, left, j))
+            if size and (not stack or stack[-1][0] < size):
+                stack.append((size, left))
+
+    def covered(self) -> Iterator[tuple[int, int, int]]:
+        """Stretch, start and size of the longest repeat at every place that has one."""
+        following = list(range(1, len(self.places) + 1)) + [len(self.places) + 1]
+        taken = [False] * (len(self.places) + 1)
+        for size, first, last in self.repeats:  # inner intervals, which are longer, come first
+            j = first
+            while j <= last:
+                if not taken[j]:
+                    taken[j] = True
+                    yield (*self.places[j], size)
+                after = following[j]
+                following[j] = max(after, last + 1)
+                j = after
 
 
 PLACES = "doc_id bigint, tag int, start int, size int"
 
 
 def repeated_strings(texts: DataFrame, length: int = REPEAT_BYTES, core: int = CORE_BYTES,
-                     members: int = ARRAY_MEMBERS) -> DataFrame:
+                     suffixes: int = ARRAY_SUFFIXES) -> DataFrame:
     """Byte spans (``start``, ``size``) covered by strings of ``length`` bytes that start at two places or more."""
     runs = stage(text_runs(texts, byte_hashes, core, length), "string-runs")
     run = ["name", "content", "n"]
     stretches = stage(runs.groupBy(*run).agg(F.count("*").alias("places"), F.first("loops").alias("loops"), F.min(F.struct(
         F.coalesce("doc_id", F.lit(-2**63)).alias("order"), "doc_id", "tag", "start")).alias("first")), "string-stretches")
-    names = stretches.groupBy("name").agg(F.count("*").alias("different"), F.max("loops").alias("loops")).where(
+    names = stretches.groupBy("name").agg(F.count("*").alias("different"), F.sum("n").alias("suffixes"), F.max("loops").alias("loops")).where(
         "different > 1 or loops").drop("loops")
     mixed_names = stage(stretches.join(names, "name").select(
-        "name", "n", "places", "different", "first.doc_id", "first.tag", "first.start"), "string-names")
+        "name", "n", "places", "suffixes", "first.doc_id", "first.tag", "first.start"), "string-names")
     copies = runs.join(stretches.where("places > 1").select(*run), run).select(
         "doc_id", "tag", "start", (F.col("n") + (length - 1)).alias("size"))
 
@@ -113,9 +137,8 @@ def repeated_strings(texts: DataFrame, length: int = REPEAT_BYTES, core: int = C
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def places(rows):
             spans: dict[int, list] = {}
-            for size, found in maximal_repeats([(r["data"], r["n"]) for r in rows], length):
-                for k, at in found:
-                    spans.setdefault(k, []).append({"start": at, "size": size})
+            for k, at, size in RepeatTree([(r["data"], r["n"]) for r in rows], length).covered():
+                spans.setdefault(k, []).append({"start": at, "size": size})
             return [(rows[k]["doc_id"], rows[k]["tag"], rows[k]["start"] + a, b - a)
                     for k, own in spans.items() for a, b in merged(own)]
 
@@ -147,11 +170,11 @@ def repeated_strings(texts: DataFrame, length: int = REPEAT_BYTES, core: int = C
                      batch.column("doc_id").take(which), batch.column("tag").take(which)],
                     ["string", "start", "places", "doc_id", "tag"])
 
-    arrays = (with_lists(texts, mixed_names.where(F.col("different") <= members), "start", "n", "name")
+    arrays = (with_lists(texts, mixed_names.where(F.col("suffixes") <= suffixes), "start", "n", "name")
               .mapInArrow(cut, "name bigint, n int, doc_id bigint, tag int, start int, data binary")
               .repartition("name").sortWithinPartitions("name").mapInArrow(scan, PLACES))
     found = copies.unionByName(arrays)
-    large = mixed_names.where(F.col("different") > members)
+    large = mixed_names.where(F.col("suffixes") > suffixes)
     if not large.isEmpty():
         strings = stage(with_lists(texts, large, "start", "n", "places").mapInArrow(
             count, "string bigint, start int, places bigint, doc_id bigint, tag int"), "single-strings")

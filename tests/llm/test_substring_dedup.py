@@ -32,8 +32,8 @@ def test_equals_brute_force_also_for_names_with_many_members(spark, monkeypatch)
             parts = parts[:at] + "#" + parts[at + 1:]
         rows.append((i, parts))
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, size string")
-    for members in (256, 3):
-        monkeypatch.setattr(S.repeated_strings, "__defaults__", (400, 48, members))
+    for suffixes in (20_000, 600):
+        monkeypatch.setattr(S.repeated_strings, "__defaults__", (400, 48, suffixes))
         got = sorted((*r[:4], bytes(r[4])) for r in S.remove_repeated_strings(df).collect())
         assert got == slow(rows, 400)
     assert S.remove_repeated_strings(df.limit(0)).count() == 0
@@ -41,6 +41,7 @@ def test_equals_brute_force_also_for_names_with_many_members(spark, monkeypatch)
 
 def test_maximal_repeats_report_every_place():
     a, b = b"x" + b"0123456789" + b"A", b"y" + b"0123456789" + b"B"
-    found = list(S.maximal_repeats([(a, 5), (b, 5), (b"z0123456C", 3)], 6))
-    assert {(size, tuple(sorted(places))) for size, places in found} == {
+    tree = S.RepeatTree([(a, 5), (b, 5), (b"z0123456C", 3)], 6)
+    assert {(size, tuple(sorted(tree.places[first:last + 1]))) for size, first, last in tree.repeats} == {
         (10, ((0, 1), (1, 1))), (7, ((0, 1), (1, 1), (2, 1)))}
+    assert sorted(tree.covered()) == [(0, 1, 10), (1, 1, 10), (2, 1, 7)]
