@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.documents import read_documents
+from tablelearn.llm.documents import read_documents, without
 from tablelearn.sources.readers import table_path
 
 WINDOW_WORDS = 10
@@ -123,7 +123,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
     ``benchmark`` (``item_id``, ``text``) is searched in blocks of at most about
     ``block_bytes`` of text, so that no broadcast outgrows that size. Returns
-    ``doc_id``, ``n_words``, ``spans`` (word positions, end exclusive, merged) and
+    ``doc_id``, ``tag``, ``n_words``, ``spans`` (word positions, end exclusive, merged) and
     ``items`` (ids as sorted strings), one row per document. Null texts have no
     words; repeated items count once; an item without words matches nothing.
     """
@@ -137,7 +137,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         block = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
         parts.append(_search_block(rows, [(r["item_id"] or "", r["text"]) for r in block.collect()], window))
     if blocks == 1:
-        return parts[0].drop("tag")
+        return parts[0]
     found = parts[0]
     for part in parts[1:]:
         found = found.unionByName(part)
@@ -146,7 +146,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         (F.count("*") / blocks).cast("int").alias("rows"))
     return joined.withColumn("spans", _merged_spans(F.col("spans"))).select(
-        "doc_id", "n_words", "spans", "items", F.explode(F.array_repeat(F.lit(1), F.col("rows"))).alias("rows")).drop("rows")
+        "doc_id", "tag", "n_words", "spans", "items", F.explode(F.array_repeat(F.lit(1), F.col("rows"))).alias("rows")).drop("rows")
 
 
 def _merged_spans(spans):
@@ -162,8 +162,7 @@ def _merged_spans(spans):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark passage, all columns unchanged."""
-    hit = find_benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hit.distinct(), docs["doc_id"].eqNullSafe(F.col("_hit_id")), "left_anti")
+    return without(docs, find_benchmark_passages(docs, benchmark).where(F.size("spans") > 0))
 
 
 def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:

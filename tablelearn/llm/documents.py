@@ -32,3 +32,10 @@ def with_text_tag(docs: DataFrame) -> DataFrame:
 def same_document(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on ``doc_id`` and ``tag``; a null ``doc_id`` equals a null ``doc_id``."""
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["tag"] == right["tag"])
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not in ``rejected`` (``doc_id`` and ``tag``, the hash of ``text``)."""
+    gone = rejected.select(F.col("doc_id").alias("_gone_id"), F.col("tag").alias("_gone_tag")).distinct()
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone_id")) & (F.hash(docs["text"]) == F.col("_gone_tag")),
+                     "left_anti")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.documents import read_documents
+from tablelearn.llm.documents import read_documents, without
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Documents per language that the piece probabilities are learned from, and the EM passes over their words.
@@ -131,7 +131,11 @@ class WordScorer:
         self.scores = np.zeros((CACHED_WORDS + 1, self.n))
 
     def forward(self, word: str) -> list[float]:
-        """Log of the sum over all segmentations, per language; rescaled so long words don't vanish."""
+        """Log of the sum over all segmentations, per language.
+
+        Sums are rescaled on the way so that long words don't vanish; a language
+        more than 1e-300 behind the best one within a single word stays there.
+        """
         text = "▁" + word
         n, longest, get, starts, langs = len(text), self.longest, self.probs.get, self.starts, range(self.n)
         reach: list = [None] * (n + 1)
@@ -175,7 +179,7 @@ class WordScorer:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (probability of that language given the whole text).
+    """``doc_id``, ``tag`` (hash of the text), ``lang_pred`` and ``score`` (its probability given the whole text).
 
     Texts that are null or have no letter are ``und`` with score 0, and so is
     every text when the model knows no language. Only ``text`` decides.
@@ -197,11 +201,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 best = int(total.argmax())
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores)],
-                                             ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("tag"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                ["doc_id", "tag", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        predict, "doc_id bigint, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.hash("text").alias("tag")).mapInArrow(
+        predict, "doc_id bigint, tag int, lang_pred string, score double")
 
 
 def default_vocabulary() -> str:
@@ -211,8 +216,7 @@ def default_vocabulary() -> str:
 def keep_identified(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """The rows of ``docs`` in which some language is recognised, all columns unchanged."""
     model = fit_language_model(docs, vocabulary_path or default_vocabulary())
-    rejected = identify_languages(docs, model).where(F.col("lang_pred") == "und").select(F.col("doc_id").alias("_und_id"))
-    return docs.join(rejected.distinct(), docs["doc_id"].eqNullSafe(F.col("_und_id")), "left_anti")
+    return without(docs, identify_languages(docs, model).where(F.col("lang_pred") == "und"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.documents import read_documents
+from tablelearn.llm.documents import read_documents, without
 from tablelearn.session import stage
 
 SHINGLE_WORDS, MAX_BITS, HASH_SEED = 3, 2, 42
@@ -53,13 +53,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed 64-bit integer) of every row."""
+    """``doc_id``, ``tag`` (hash of the text) and ``bits`` (the fingerprint as a signed 64-bit integer) of every row."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tag"), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "tag", "bits"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(hashed, "doc_id bigint, bits bigint")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.hash("text").alias("tag")).mapInArrow(
+        hashed, "doc_id bigint, tag int, bits bigint")
 
 
 def gray_rank(bits: Column) -> Column:
@@ -187,7 +189,7 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS, size: int = PARTITION
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
+    """``doc_id``, ``tag``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links. Texts
@@ -204,16 +206,14 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     component = placed.join(named, "root").select("bits", "component_id")
     return hashed.join(component, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "tag", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of their near-copy group, all columns unchanged."""
-    dropped = near_copy_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(dropped.select(F.col("doc_id").alias("_copy_id")).distinct(),
-                     docs["doc_id"].eqNullSafe(F.col("_copy_id")), "left_anti")
+    return without(docs, near_copy_groups(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document of the corpus with its fingerprint and near-copy group."""
-    return near_copy_groups(read_documents(spark, base_dir))
+    return near_copy_groups(read_documents(spark, base_dir)).drop("tag")
