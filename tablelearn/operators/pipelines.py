@@ -45,7 +45,7 @@ def preprocessing_stages(numeric: list[str], nominal: list[str], prefix: str = "
     stages = []
     imputed = [f"{c}__imp" for c in numeric]
     if numeric:
-        stages.append(Imputer(inputCols=numeric, outputCols=imputed, strategy="median"))
+        stages.append(Imputer(inputCols=numeric, outputCols=imputed, strategy="median", relativeError=0.0))
     idx = [f"{c}__idx" for c in nominal]
     ohe = [f"{c}__ohe" for c in nominal]
     if nominal:

@@ -18,12 +18,6 @@ def learn_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
     return {r.column_name: r.value for r in q.collect()}
 
 
-def learn_medians_approx(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> dict[str, float]:
-    """Medians within a rank error of 1/accuracy: one aggregate of mergeable sketches, all columns at once."""
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
-
-
 def median_filled(df: DataFrame, columns: list[str], medians: dict[str, float], keep: list[str]) -> DataFrame:
     return df.select(*keep, *[F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c))).alias(c) for c in columns])
 

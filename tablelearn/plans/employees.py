@@ -246,7 +246,7 @@ def attrition_logistic(spark: SparkSession, base_dir: str, level: float = 0.95)
     intervals on the log-odds and odds-ratio scales.
     """
     emp = employees(spark, base_dir)
-    xs = {"over_time_Yes": (F.col("over_time") == "Yes").cast("double"),
+    xs = {"over_time": (F.col("over_time") == "Yes").cast("double"),
           "monthly_income": F.col("monthly_income"), "num_companies_worked": F.col("num_companies_worked")}
     data = prepare(emp, (F.col("attrition") == "Yes").cast("double"), xs)
     try:

@@ -8,13 +8,15 @@ Parquet partitioned by a hash bucket of ``sale_id``. Merging a batch:
 2. reads only the buckets the batch touches (partition pruning), unions them
    with the batch and reduces again: latest delivery by ``max``, delivery
    times by set union;
-3. writes those buckets to a staging folder, then overwrites just those
-   partitions of the table (dynamic partition overwrite);
-4. appends the batch id to the batch log.
-
-Both reductions are idempotent, so applying a batch twice, or redoing a
-merge that stopped anywhere before step 4, ends in the same table; a batch
-already in the log is skipped. The clean view applies the same rules as a
+3. writes those buckets to a staging folder and logs it as prepared;
+4. overwrites just those partitions of the table from the staging folder
+   (dynamic partition overwrite) and logs the batch as merged.
+
+A merge that stopped before it was prepared has not touched the table. One
+that stopped later is finished from its staging folder before the table is
+used again, whatever state its buckets were left in. Both reductions are
+idempotent, so applying a batch twice ends in the same table; a batch already
+merged is skipped. The clean view applies the same rules as a
 full ingest: neighborhood trimmed and lower-cased, a sale whose latest
 delivery is rejected left out.
 """
@@ -71,15 +73,30 @@ class SalesTable:
             log = self.spark.read.parquet(self.log_path)
         except AnalysisException:
             return set()
-        return {r.batch_id for r in log.select("batch_id").collect()}
+        return {r.batch_id for r in log.filter("kind <> 'prepared'").select("batch_id").collect()}
 
-    def _log(self, batch_id: str, kind: str) -> None:
-        row = self.spark.createDataFrame([(batch_id, kind)], "batch_id string, kind string") \
+    def _log(self, batch_id: str, kind: str, staging: str | None = None) -> None:
+        row = self.spark.createDataFrame([(batch_id, kind, staging)], "batch_id string, kind string, staging string") \
             .withColumn("logged_at", F.current_timestamp())
         row.write.mode("append").parquet(self.log_path)
 
+    def finish(self) -> None:
+        """Complete a merge that stopped between its preparation and its end."""
+        done = self.merged_batches()
+        log = self.spark.read.parquet(self.log_path)
+        for r in log.filter("kind = 'prepared'").orderBy("logged_at").collect():
+            if r.batch_id not in done:
+                self._publish(r.staging)
+                self._log(r.batch_id, "merge")
+
+    def _publish(self, staging: str) -> None:
+        """Replace the table's buckets by those in ``staging``."""
+        self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("bucket").parquet(self.data_path)
+
     def merge(self, raw: DataFrame, batch_id: str) -> bool:
         """Merge a batch of deliveries; returns False when the batch was merged before."""
+        self.finish()
         if batch_id in self.merged_batches():
             return False
         incoming = state_rows(raw)
@@ -89,18 +106,14 @@ class SalesTable:
             merged = _reduce(current.unionByName(incoming))
             staging = os.path.join(self.path, "staging", f"{batch_id}-{uuid.uuid4().hex[:8]}")
             merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-            previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            try:
-                self.spark.read.parquet(staging).write.mode("overwrite").partitionBy("bucket") \
-                    .parquet(self.data_path)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            self._log(batch_id, "prepared", staging)
+            self._publish(staging)
         self._log(batch_id, "merge")
         return True
 
     def clean(self) -> DataFrame:
         """Current accepted sales, one row per sale."""
+        self.finish()
         state = self.spark.read.parquet(self.data_path)
         cols = [F.col("sale_id")] + [F.col(f"d.{c}").alias(c) for c in SALE_COLUMNS if c != "sale_id"]
         out = state.select(*cols, F.size("delivered_at").cast("int").alias("n_deliveries"))

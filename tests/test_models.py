@@ -33,7 +33,7 @@ def test_basket_pca_sums_to_p(spark, sf001):
     got = B.basket_pca(spark, sf001).orderBy("component").collect()
     vals = [r.eigenvalue for r in got]
     assert all(a >= b - 1e-9 for a, b in zip(vals, vals[1:]))
-    assert math.isclose(sum(vals), len(vals), rel_tol=1e-6) or len(vals) <= 42
+    assert math.isclose(sum(vals), len(vals), rel_tol=1e-6)
 
 
 def test_digit_kmeans_laws(spark, sf01):
@@ -80,7 +80,7 @@ def test_mixed_kmeans_nearest(spark, sf01):
 
 def test_logistic_intervals_contain_estimate(spark, sf01):
     rows = P.attrition_logistic(spark, sf01).collect()
-    assert [r.term for r in rows] == ["intercept", "over_time_Yes", "monthly_income", "num_companies_worked"]
+    assert [r.term for r in rows] == ["intercept", "over_time", "monthly_income", "num_companies_worked"]
     for r in rows:
         assert r.lower < r.estimate < r.upper
         assert math.isclose(r.odds_ratio, math.exp(r.estimate))
