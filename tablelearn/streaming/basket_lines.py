@@ -5,10 +5,9 @@ order. Each micro-batch:
 
 * joins the fixed product list (a broadcast stream-static join) and applies
   the same acceptance rules as the batch ingest;
-* drops redeliveries: copies of a line are exact, so they share
-  ``received_at``, and ``dropDuplicates`` on (``line_id``, ``received_at``)
-  under a watermark on ``received_at`` keeps only the keys of the recent
-  arrival window as state, however long the stream runs;
+* drops redeliveries by an anti-join with the lines stored by earlier batches,
+  so a line counts however late its file comes. Copies of a line are exact and
+  share ``received_at``, which limits the join to the arrival times of the batch;
 * in ``foreachBatch``, overwrites this batch's partition of the accepted-line
   table and of the partial daily totals. A batch replayed after a stop
   rewrites the same partitions, so a restart never double counts, and the
@@ -28,22 +27,30 @@ from tablelearn.functions.dates import utc_date
 from tablelearn.sources.baskets import LINE_COLUMNS, line_rejection_reason
 from tablelearn.sources.schemas import SCHEMAS
 
-# How long a redelivered copy may trail the first in arrival time.
-DEDUP_DELAY = "1 day"
-
 
 def accepted_line_stream(spark: SparkSession, landing_dir: str, products: DataFrame,
                          files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of accepted, distinct lines from the Parquet files under ``landing_dir``."""
+    """Streaming DataFrame of accepted lines from the Parquet files under ``landing_dir``."""
     lines = (spark.readStream.schema(SCHEMAS["basket_lines"]).option("maxFilesPerTrigger", files_per_batch)
              .parquet(landing_dir))
-    distinct = lines.withWatermark("received_at", DEDUP_DELAY).dropDuplicates(["line_id", "received_at"])
     # The product list is a fixed dimension of a few dozen rows.
     catalogue = F.broadcast(products.select("product_id", F.col("name").alias("product_name")))
-    out = distinct.join(catalogue, on="product_id", how="left").withColumn("sale_day", utc_date(F.col("scanned_at")))
+    out = lines.join(catalogue, on="product_id", how="left").withColumn("sale_day", utc_date(F.col("scanned_at")))
     return out.filter(line_rejection_reason().isNull()).select(*LINE_COLUMNS)
 
 
+def unseen_lines(batch: DataFrame, lines_path: str, batch_id: int) -> DataFrame:
+    """One copy of each line of ``batch`` that no earlier batch has stored."""
+    distinct = batch.dropDuplicates(["line_id"])
+    if batch_id == 0:
+        return distinct
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    stored = (batch.sparkSession.read.parquet(lines_path)
+              .filter((F.col("batch_id") < batch_id) & F.col("received_at").between(F.lit(first), F.lit(last)))
+              .select("line_id"))
+    return distinct.join(stored, "line_id", "left_anti")
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """(sale_day, product_id, n_lines, units, revenue) of accepted distinct lines."""
     return lines.groupBy("sale_day", "product_id").agg(
@@ -58,7 +65,7 @@ def run_line_stream(spark: SparkSession, landing_dir: str, products: DataFrame,
     partial_path = os.path.join(out_dir, "partial_totals")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = unseen_lines(batch, lines_path, batch_id).persist()
         try:
             batch.write.mode("overwrite").parquet(os.path.join(lines_path, f"batch_id={batch_id}"))
             daily_totals(batch).write.mode("overwrite").parquet(os.path.join(partial_path, f"batch_id={batch_id}"))
