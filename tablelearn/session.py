@@ -1,8 +1,8 @@
 """Where jobs keep their own intermediate tables.
 
 Jobs that cut lineage or stage a merge write under the shared folder the
-cluster names in ``spark.checkpoint.dir``. Only when a session has none (a
-local run or a test) does the library pick a private folder and register it.
+cluster names in ``spark.checkpoint.dir``. Only a local session without one
+gets a private folder; on a cluster that would be an error.
 """
 
 import os
@@ -16,6 +16,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering a private one only when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tablelearn-")
         spark.sparkContext.setCheckpointDir(root)
     return root
