@@ -43,7 +43,7 @@ def test_digit_kmeans_laws(spark, sf01):
     assert set(cl) == set(range(1, 11))
     centres = np.array([x[cl == c].mean(axis=0) for c in range(1, 11)])
     d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    assert (np.argmin(d, axis=1) + 1 == cl).mean() > 0.999
+    assert (np.argmin(d, axis=1) + 1 == cl).all()
     assert np.allclose([got[i].sq_distance for i in ids], d[np.arange(len(ids)), cl - 1], rtol=1e-6)
     for c in range(1, 11):
         vals, counts = np.unique(labels[cl == c], return_counts=True)
