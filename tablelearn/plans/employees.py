@@ -30,15 +30,19 @@ from tablelearn.sources.employees import NOMINAL, NUMERIC, employees, with_label
 SEED = 123
 
 
-def attrition_class_shares(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Leavers and stayers overall and per department, job role and overtime, with shares per level."""
-    emp = employees(spark, base_dir)
+def staff_groups(emp: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every employee once per group: all staff, their department, job role and overtime."""
     dims = F.explode(F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("level")),
         F.struct(F.lit("department").alias("dimension"), F.col("department").alias("level")),
         F.struct(F.lit("job_role").alias("dimension"), F.col("job_role").alias("level")),
         F.struct(F.lit("over_time").alias("dimension"), F.col("over_time").alias("level"))))
-    long = emp.select(dims.alias("d"), "attrition").select("d.dimension", "d.level", "attrition")
+    return emp.select(dims.alias("d"), *columns).select("d.dimension", "d.level", *columns)
+
+
+def attrition_class_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leavers and stayers overall and per department, job role and overtime, with shares per level."""
+    long = staff_groups(employees(spark, base_dir), "attrition")
     counts = long.groupBy("dimension", "level", "attrition").agg(F.count("*").alias("employees"))
     # One row per (dimension, level, class): a small table.
     per_level = F.sum("employees").over(Window.partitionBy("dimension", "level"))
@@ -58,6 +62,39 @@ FROM long GROUP BY dimension, level, attrition
 """
 
 
+def attrition_tenure_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of staff still employed after each year of tenure (Kaplan-Meier), overall and per group.
+
+    Staff who have not left count as observed up to their present tenure.
+    """
+    counts = staff_groups(employees(spark, base_dir), "years_at_company", "attrition") \
+        .groupBy("dimension", "level", "years_at_company").agg(
+            F.count("*").alias("staff"), F.count_if(F.col("attrition") == "Yes").alias("leavers"))
+    # One row per group and year of tenure: a small table.
+    years = Window.partitionBy("dimension", "level").orderBy("years_at_company")
+    later = years.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = counts.withColumn("at_risk", F.sum("staff").over(later))
+    so_far = years.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_risk.select("dimension", "level", "years_at_company", "at_risk", "leavers",
+                          F.product(1 - F.col("leavers") / F.col("at_risk")).over(so_far).alias("staying"))
+
+
+ATTRITION_TENURE_SURVIVAL_SQL = """
+WITH long AS (
+  SELECT 'all' AS dimension, 'all' AS level, years_at_company, attrition FROM employees
+  UNION ALL SELECT 'department', department, years_at_company, attrition FROM employees
+  UNION ALL SELECT 'job_role', job_role, years_at_company, attrition FROM employees
+  UNION ALL SELECT 'over_time', over_time, years_at_company, attrition FROM employees),
+c AS (SELECT dimension, level, years_at_company, count(*) AS staff,
+             count(*) FILTER (WHERE attrition = 'Yes') AS leavers FROM long GROUP BY ALL),
+r AS (SELECT *, CAST(sum(staff) OVER (PARTITION BY dimension, level ORDER BY years_at_company DESC) AS BIGINT)
+             AS at_risk FROM c)
+SELECT dimension, level, years_at_company, at_risk, leavers,
+       product(1 - leavers / at_risk) OVER (PARTITION BY dimension, level ORDER BY years_at_company) AS staying
+FROM r
+"""
+
+
 def attrition_split(spark: SparkSession, base_dir: str, seed: int = SEED, share: float = 0.7) -> DataFrame:
     """Exactly floor(0.7 n) train employees in each attrition class, reproducible from the seed."""
     split = stratified_split(employees(spark, base_dir).select("employee_id", "attrition"), "employee_id",

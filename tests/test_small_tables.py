@@ -11,6 +11,8 @@ EXACT = [
      ["geyser", "bin_start"]),
     ("attrition_class_shares", P.attrition_class_shares, P.ATTRITION_CLASS_SHARES_SQL,
      ["dimension", "level", "attrition"]),
+    ("attrition_tenure_survival", P.attrition_tenure_survival, P.ATTRITION_TENURE_SURVIVAL_SQL,
+     ["dimension", "level", "years_at_company"]),
     ("attrition_split", P.attrition_split, P.ATTRITION_SPLIT_SQL, ["employee_id"]),
     ("attrition_repeated_folds", P.attrition_repeated_folds, P.ATTRITION_REPEATED_FOLDS_SQL,
      ["employee_id", "repeat"]),
