@@ -7,24 +7,24 @@ delivered tables; the tests compare the two.
 import math
 import os
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform_sql
 from tablelearn.functions.levels import EMPLOYEE_ORDINALS, ordinal_code
 from tablelearn.operators.clustering import assign_nearest, best_kmeans
+from tablelearn.operators.design import design_columns, learn_design, linear_predictor_sql
 from tablelearn.operators.glm import column_scales, logit_fit, prepare, profile_interval, wald_rows
-from tablelearn.operators.pipelines import informative_columns, preprocessing_stages, tune_on_prepared
+from tablelearn.operators.penalized_logistic import Penalty, fit_logistic_folds, held_out_auc
 from tablelearn.operators.profile import to_long
 from tablelearn.operators.quantiles import exact_quantiles
 from tablelearn.operators.roc import auc_from_counts, class_counts
 from tablelearn.operators.sampling import stratified_folds, stratified_split
-from tablelearn.session import scratch_folder
+from tablelearn.session import scratch_folder, stage
 from tablelearn.sources.employees import NOMINAL, NUMERIC, employees, with_label
 
 SEED = 123
@@ -302,40 +302,65 @@ def attrition_logistic(spark: SparkSession, base_dir: str, level: float = 0.95)
                                        "or_lower double, or_upper double")
 
 
-# Candidate penalties and mixings of the attrition classifier.
-CLASSIFIER_REG_PARAMS = [0.001, 0.01, 0.05]
-CLASSIFIER_MIXINGS = [0.0, 0.5, 1.0]
+# Candidate mixings and penalties of the attrition classifier.
+CLASSIFIER_PENALTIES = [Penalty(alpha, lam) for alpha in (0.0, 0.5, 1.0) for lam in (0.0003, 0.001, 0.003, 0.01, 0.03)]
 
 
-def attrition_preprocessing(train: DataFrame) -> list:
-    """Ordinal codes, median imputation, indicators and scaling, learned on ``train``."""
-    ordinal_sql = ", ".join(
-        f"CAST(array_position(array({', '.join(repr(v) for v in lv)}), {c}) AS DOUBLE) AS {c}__ord"
-        for c, lv in EMPLOYEE_ORDINALS.items())
-    ordinals = SQLTransformer(statement=f"SELECT *, {ordinal_sql} FROM __THIS__")
-    coded = ordinals.transform(train)
-    numeric = informative_columns(coded, [c for c in NUMERIC] + [f"{c}__ord" for c in EMPLOYEE_ORDINALS])
-    return [ordinals] + preprocessing_stages(numeric, NOMINAL)
+def ordinal_codes() -> SQLTransformer:
+    """A stage that adds the ordered columns as numbers 1..L, named ``<column>__code``."""
+    codes = [f"nullif(array_position(array({', '.join(repr(v) for v in levels)}), {c}), 0) AS {c}__code"
+             for c, levels in EMPLOYEE_ORDINALS.items()]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(codes)} FROM __THIS__")
+
+
+def fit_attrition_model(train: DataFrame, folds: int = 10, seed: int = SEED):
+    """Tune and fit the elastic-net model of leaving on ``train``.
+
+    Returns (PipelineModel that adds ``probability``, rows (alpha, lambda,
+    fold, auc)). The highest mean AUC wins, ties go to the larger penalty.
+    """
+    codes = ordinal_codes()
+    coded = stage(codes.transform(stratified_folds(train, "employee_id", "attrition", folds=folds, seed=seed,
+                                                   salt="cv")), "attrition_folds")
+    design = learn_design(coded, NUMERIC + [f"{c}__code" for c in EMPLOYEE_ORDINALS], NOMINAL, drop_nzv=True)
+    x = F.array(*design_columns(design))
+    moments = coded.select(F.posexplode(x).alias("i", "v")).groupBy("i").agg(
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).orderBy("i").collect()
+    mean = np.array([r["mean"] for r in moments])
+    sd = np.array([r["sd"] or 1.0 for r in moments])
+    scaled = F.array(*[(c - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(design_columns(design), mean, sd)])
+    rows = coded.select("fold", (F.col("attrition") == "Yes").cast("double").alias("y"), scaled.alias("x")).persist()
+    try:
+        coef = fit_logistic_folds(rows, len(mean), CLASSIFIER_PENALTIES, folds)
+        auc = held_out_auc(rows, coef)
+    finally:
+        rows.unpersist()
+    results = [(pen.alpha, pen.lam, k, auc.get((k, j))) for j, pen in enumerate(CLASSIFIER_PENALTIES)
+               for k in range(1, folds + 1)]
+
+    def mean_auc(j: int) -> float:
+        known = [auc[k, j] for k in range(1, folds + 1) if auc.get((k, j)) is not None]
+        return sum(known) / len(known) if known else 0.0
+
+    best = max(range(len(CLASSIFIER_PENALTIES)), key=lambda j: (mean_auc(j), CLASSIFIER_PENALTIES[j].lam))
+    intercept, slopes = coef[0, best, 0], coef[0, best, 1:] / sd
+    log_odds = SQLTransformer(statement=linear_predictor_sql(design, intercept, slopes, mean, "log_odds"))
+    chance = SQLTransformer(statement="SELECT *, 1 / (1 + exp(-log_odds)) AS probability FROM __THIS__")
+    return PipelineModel(stages=[codes, log_odds, chance]), results
 
 
 def attrition_classifier(spark: SparkSession, base_dir: str, folds: int = 10, seed: int = SEED) -> DataFrame:
-    """Held-out employees with their label and the cross-validated elastic-net probability of leaving."""
+    """Held-out employees with their label and the predicted probability of leaving.
+
+    The model and the cross-validated AUC of every candidate are stored under
+    the checkpoint folder.
+    """
     emp = with_label(employees(spark, base_dir))
-    split = stratified_split(emp, "employee_id", "attrition", share=0.7, seed=seed, salt="split")
-    split = split.withColumn("monthly_income", F.col("monthly_income").cast("double")).withColumn(
-        "num_companies_worked", F.col("num_companies_worked").cast("double")).cache()
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=False, maxIter=100)
-    grid = ParamGridBuilder().addGrid(lr.regParam, CLASSIFIER_REG_PARAMS).addGrid(
-        lr.elasticNetParam, CLASSIFIER_MIXINGS).build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    model, cv = tune_on_prepared(train, attrition_preprocessing(train), lr, grid, evaluator, folds, seed)
+    split = stage(stratified_split(emp, "employee_id", "attrition", share=0.7, seed=seed, salt="split"),
+                  "attrition_split")
+    model, results = fit_attrition_model(split.filter(F.col("split") == "train"), folds, seed)
     out = scratch_folder(spark, "attrition_classifier")
     model.write().overwrite().save(os.path.join(out, "model"))
-    results = [(float(pm[lr.regParam]), float(pm[lr.elasticNetParam]), float(m), float(sd))
-               for pm, m, sd in zip(grid, cv.avgMetrics, cv.stdMetrics)]
-    spark.createDataFrame(results, "reg_param double, mixing double, cv_auc double, cv_auc_sd double") \
+    spark.createDataFrame(results, "alpha double, lambda double, fold int, auc double") \
         .write.mode("overwrite").parquet(os.path.join(out, "cv_results"))
-    scored = model.transform(test)
-    return scored.select("employee_id", "label", vector_to_array("probability")[1].alias("probability"))
+    return model.transform(split.filter(F.col("split") == "test")).select("employee_id", "label", "probability")
