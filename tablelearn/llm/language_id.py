@@ -214,8 +214,14 @@ def default_vocabulary() -> str:
 
 
 def keep_identified(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """The rows of ``docs`` in which some language is recognised, all columns unchanged."""
+    """The rows of ``docs`` in which some language is recognised, all columns unchanged.
+
+    Without labelled rows to learn from, no language can be told apart; then
+    every text that has a letter is kept.
+    """
     model = fit_language_model(docs, vocabulary_path or default_vocabulary())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return without(docs, identify_languages(docs, model).where(F.col("lang_pred") == "und"))
 
 

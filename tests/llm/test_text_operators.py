@@ -179,3 +179,15 @@ def test_fixed_formats_equal_their_patterns(spark):
     got = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in personal_data.find_personal_data(
         spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert 3 in got[1] and got[2] == got[3] == [] and len(got) == 33
+
+
+@pytest.mark.parametrize("label", [None, "en"])
+def test_unlabelled_texts_with_letters_are_kept(spark, label):
+    # Texts made up for the test. The label, where there is one, is on a document that training never sees.
+    held = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 4 == 2)
+    rows = [(held, "A plain sentence.", "web", label), (101, "Noch ein Satz.", "web", None),
+            (102, "12 + 30 = 42", "web", None), (103, None, "web", None), (104, "漢字", "web", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    kept = language_id.keep_identified(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == {held, 101, 104}
