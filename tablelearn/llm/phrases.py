@@ -27,9 +27,11 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 TOP = 2000
 #: Text that is split into words at once, in bytes.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
+#: Short suffixes that a task adds up before it sends them.
+COMBINED_ROWS = 300_000
 #: Word positions whose suffixes form one group.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 500_000
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_BREAKS))
@@ -102,7 +104,7 @@ def slot_table(texts: DataFrame, bits: int, least: int, most: int) -> tuple[np.n
             if len(words.codes):
                 own = words.hashes(lang)
                 held += [(own >> shift).astype(np.int32), (pair_hashes(own)[~words.ends[:-1]] >> shift).astype(np.int32)]
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 3_000_000:
                 yield counted()
         if held:
             yield counted()
@@ -122,14 +124,34 @@ def _is_set(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 
 def suffixes(texts: DataFrame, bits: int, least: int, most: int, groups: int) -> DataFrame:
-    """Counted suffixes (``lang``, ``suffix``, ``n``) with their ``grp``; an empty suffix stands for words too rare to matter.
+    """Counted suffixes by ``grp`` and ``lang``, see :func:`packed`; an empty suffix stands for words too rare to matter.
 
-    Phrases of up to ``spread`` words that begin a suffix may have more leaves in other groups.
+    Every suffix has its count ``n`` and ``spread``: phrases of up to that many words
+    that begin it may have more leaves in other groups. Its mark is ``4 * n + spread``.
     """
     shared = texts.sparkSession.sparkContext.broadcast(slot_table(texts, bits, least, most))
     shift = np.uint64(64 - bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Longer suffixes seldom come again; those of one or two words do, and are added up first."""
+        held: list[pa.RecordBatch] = []
+        for short, long in cut_portions(batches):
+            yield packed(long)
+            held.append(short)
+            if sum(map(len, held)) > COMBINED_ROWS:
+                held = combined(held)
+                if sum(map(len, held)) > COMBINED_ROWS // 2:
+                    yield from map(packed, held)
+                    held = []
+        if held:
+            yield from map(packed, combined(held))
+
+    def combined(portions: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        keys = ["grp", "lang", "suffix", "spread"]
+        summed = pa.Table.from_batches(portions).group_by(keys).aggregate([("n", "sum")])
+        return summed.rename_columns({"n_sum": "n"}).select([*keys, "n"]).to_batches()
+
+    def cut_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
         frequent, heavy = shared.value
         for lang, words in _chunks(batches):
             n = len(words.codes)
@@ -157,12 +179,36 @@ def suffixes(texts: DataFrame, bits: int, least: int, most: int, groups: int) ->
             group = np.where((spread > 0) & (words_left > 1), pairs[first], own[first])
             group = np.where((spread > 1) & (words_left > 2), mixed(pairs[first] + own[third]), group)
             group = np.where(words_left > 0, group, np.uint64(0))
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [pa.array((group % np.uint64(groups)).astype(np.int32)), pa.array([lang] * len(first), pa.string()),
                  pc.binary_join_element_wise(*parts, " ", null_handling="skip"), pa.array(spread), pa.array(times)],
                 ["grp", "lang", "suffix", "spread", "n"])
+            yield rows.filter(pa.array(words_left <= 2)), rows.filter(pa.array(words_left > 2))
+
+    return texts.mapInArrow(cut, "grp int, lang string, suffixes string, marks array<bigint>")
+
+
+def packed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per group and language: its suffixes as lines of one text, which compresses well, with a mark for each."""
+    grp, langs = rows.column("grp").to_numpy(), rows.column("lang").dictionary_encode()
+    codes = langs.indices.to_numpy()
+    order = np.lexsort((codes, grp))
+    new = np.ones(len(order), bool)
+    new[1:] = (grp[order[1:]] != grp[order[:-1]]) | (codes[order[1:]] != codes[order[:-1]])
+    first = np.flatnonzero(new)
+    bounds = pa.array(np.r_[first, len(order)].astype(np.int32))
+    marks = 4 * rows.column("n").to_numpy() + rows.column("spread").to_numpy()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(grp[order[first]]), rows.column("lang").take(pa.array(order[first])),
+         pc.binary_join(pa.ListArray.from_arrays(bounds, rows.column("suffix").take(pa.array(order))), "\n"),
+         pa.ListArray.from_arrays(bounds, pa.array(marks[order]))], ["grp", "lang", "suffixes", "marks"])
+
 
-    return texts.mapInArrow(cut, "grp int, lang string, suffix string, spread int, n bigint")
+def unpacked(group: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes, the row each came in, their counts and spreads."""
+    lines = pc.split_pattern(group.column("suffixes").combine_chunks(), "\n")
+    marks = group.column("marks").combine_chunks().flatten().to_numpy()
+    return lines.flatten(), np.repeat(np.arange(len(group)), np.diff(lines.offsets.to_numpy())), marks // 4, marks % 4
 
 
 def subtree(group: pa.Table, least: int) -> pa.Table:
@@ -170,16 +216,17 @@ def subtree(group: pa.Table, least: int) -> pa.Table:
 
     Leaves out what counts fewer than ``least``, unless other groups hold more of it.
     """
-    words = pc.split_pattern(group.column("suffix").combine_chunks(), " ")
+    suffix, came_in, leaves, spread = unpacked(group)
+    words = pc.split_pattern(suffix, " ")
     sizes = np.diff(words.offsets.to_numpy())
     held = words.flatten().dictionary_encode()
-    ids = np.full((len(group), MAX_WORDS + 1), -1, np.int64)
+    ids = np.full((len(suffix), MAX_WORDS + 1), -1, np.int32)
     langs = group.column("lang").combine_chunks().dictionary_encode()
-    ids[:, 0] = langs.indices.to_numpy()
-    row = np.repeat(np.arange(len(group)), sizes)
+    ids[:, 0] = langs.indices.to_numpy()[came_in]
+    row = np.repeat(np.arange(len(suffix)), sizes)
     ids[row, 1 + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = held.indices.to_numpy()
     order = np.lexsort(ids.T[::-1])
-    ids, leaves, spread = ids[order], group.column("n").to_numpy()[order], group.column("spread").to_numpy()[order]
+    ids, leaves, spread = ids[order], leaves[order], spread[order]
     names = np.append(held.dictionary.to_numpy(zero_copy_only=False), "")
     empty = np.flatnonzero(names[:-1] == "")  # the only word of an empty suffix
     starts, out = np.arange(len(ids)) == 0, []
