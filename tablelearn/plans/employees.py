@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform_sql
 from tablelearn.functions.levels import EMPLOYEE_ORDINALS, ordinal_code
 from tablelearn.operators.clustering import assign_nearest, best_kmeans
-from tablelearn.operators.design import design_columns, learn_design, linear_predictor_sql
+from tablelearn.operators.design import Design, design_columns, learn_design, linear_predictor_sql
 from tablelearn.operators.glm import column_scales, logit_fit, prepare, profile_interval, wald_rows
 from tablelearn.operators.penalized_logistic import Penalty, fit_logistic_folds, held_out_auc
 from tablelearn.operators.profile import to_long
@@ -313,6 +313,19 @@ def ordinal_codes() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(codes)} FROM __THIS__")
 
 
+def learn_attrition_design(coded: DataFrame) -> tuple[Design, np.ndarray, np.ndarray]:
+    """The features of a model of leaving, with the mean and SD of each, learned on ``coded`` staff."""
+    design = learn_design(coded, NUMERIC + [f"{c}__code" for c in EMPLOYEE_ORDINALS], NOMINAL, drop_nzv=True)
+    x = F.array(*design_columns(design))
+    moments = coded.select(F.posexplode(x).alias("i", "v")).groupBy("i").agg(
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).orderBy("i").collect()
+    return design, np.array([r["mean"] for r in moments]), np.array([r["sd"] or 1.0 for r in moments])
+
+
+def scaled_features(design: Design, mean: np.ndarray, sd: np.ndarray) -> Column:
+    return F.array(*[(c - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(design_columns(design), mean, sd)])
+
+
 def fit_attrition_model(train: DataFrame, folds: int = 10, seed: int = SEED):
     """Tune and fit the elastic-net model of leaving on ``train``.
 
@@ -322,13 +335,8 @@ def fit_attrition_model(train: DataFrame, folds: int = 10, seed: int = SEED):
     codes = ordinal_codes()
     coded = stage(codes.transform(stratified_folds(train, "employee_id", "attrition", folds=folds, seed=seed,
                                                    salt="cv")), "attrition_folds")
-    design = learn_design(coded, NUMERIC + [f"{c}__code" for c in EMPLOYEE_ORDINALS], NOMINAL, drop_nzv=True)
-    x = F.array(*design_columns(design))
-    moments = coded.select(F.posexplode(x).alias("i", "v")).groupBy("i").agg(
-        F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd")).orderBy("i").collect()
-    mean = np.array([r["mean"] for r in moments])
-    sd = np.array([r["sd"] or 1.0 for r in moments])
-    scaled = F.array(*[(c - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(design_columns(design), mean, sd)])
+    design, mean, sd = learn_attrition_design(coded)
+    scaled = scaled_features(design, mean, sd)
     rows = coded.select("fold", (F.col("attrition") == "Yes").cast("double").alias("y"), scaled.alias("x")).persist()
     try:
         coef = fit_logistic_folds(rows, len(mean), CLASSIFIER_PENALTIES, folds)
