@@ -29,7 +29,7 @@ TOP = 2000
 #: Text that is split into words at once, in bytes.
 CHUNK_BYTES = 1_000_000
 #: Short suffixes that a task adds up before it sends them.
-COMBINED_ROWS = 300_000
+COMBINED_ROWS = 150_000
 #: Word positions whose suffixes form one group.
 GROUP_WORDS = 500_000
 
@@ -104,7 +104,7 @@ def slot_table(texts: DataFrame, bits: int, least: int, most: int) -> tuple[np.n
             if len(words.codes):
                 own = words.hashes(lang)
                 held += [(own >> shift).astype(np.int32), (pair_hashes(own)[~words.ends[:-1]] >> shift).astype(np.int32)]
-            if sum(map(len, held)) > 3_000_000:
+            if sum(map(len, held)) > 1_500_000:
                 yield counted()
         if held:
             yield counted()
