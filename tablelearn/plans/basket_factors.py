@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators.penalized import fold_moments, total
 from tablelearn.operators.ranking import rank_by_value
-from tablelearn.plans.baskets import staged_basket_matrix
+from tablelearn.plans.baskets import basket_matrix
 from tablelearn.session import scratch_folder
 from tablelearn.sources.baskets import products_in_order
 
@@ -72,7 +72,7 @@ def basket_low_rank(spark: SparkSession, base_dir: str, rank: int = RANK, seed:
     the checkpoint folder.
     """
     names = [name for _, name in products_in_order(spark, base_dir)]
-    matrix = staged_basket_matrix(spark, base_dir)
+    matrix = basket_matrix(spark, base_dir)
     z, _, _, _ = standardized_columns(matrix, names)
     C = cross_product(matrix, z)
     Y, losses = als_on_gram(C, rank, seed)
@@ -95,7 +95,7 @@ def best_rank_loss(C: np.ndarray, rank: int) -> float:
 def basket_reconstruction_anomaly(spark: SparkSession, base_dir: str, rank: int = RANK) -> DataFrame:
     """Per basket: mean squared error of its projection on the 8 leading principal components; ranked."""
     names = [name for _, name in products_in_order(spark, base_dir)]
-    matrix = staged_basket_matrix(spark, base_dir)
+    matrix = basket_matrix(spark, base_dir)
     z, _, sds, n = standardized_columns(matrix, names)
     keep = [i for i, s in enumerate(sds) if s > 0]
     zk = [z[i] for i in keep]

@@ -5,6 +5,7 @@ per coefficient or column) travel to the driver.
 """
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tablelearn.operators.clustering import assign_nearest, best_kmeans
 from tablelearn.operators.linear import coefficient_rows, fitted_expr, leverage_expr, ols_fit
 from tablelearn.operators.power import power_lambdas
 from tablelearn.operators.scaling import standardized_vectors
+from tablelearn.session import scratch_folder
 from tablelearn.sources.homes import NUMERIC_COLUMNS, staged_clean_sales
 
 
@@ -28,14 +30,20 @@ def fit_log_price(clean: DataFrame):
 
 
 def home_ols_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Coefficient table of ln(price) ~ area * year built, with residual SD, R², adjusted R² and F."""
+    """Coefficient table of ln(price) ~ area * year built, with residual SD, R², adjusted R² and F.
+
+    The table with 95% t intervals is written under the checkpoint folder.
+    """
     fit = fit_log_price(staged_clean_sales(spark, base_dir))
     stats = (fit.sigma, fit.r_squared, fit.adj_r_squared, fit.f_statistic)
     rows = [r + stats for r in coefficient_rows(fit)]
     rows = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r) for r in rows]
-    return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, "
-                                       "p_value double, sigma double, r_squared double, adj_r_squared double, "
-                                       "f_statistic double")
+    table = spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, "
+                                        "p_value double, sigma double, r_squared double, adj_r_squared double, "
+                                        "f_statistic double")
+    ols_intervals(table, fit.df_resid).write.mode("overwrite").parquet(
+        os.path.join(scratch_folder(spark, "ols_summary"), "intervals"))
+    return table
 
 
 def ols_intervals(summary: DataFrame, df_resid: int, level: float = 0.95) -> DataFrame:
@@ -45,15 +53,6 @@ def ols_intervals(summary: DataFrame, df_resid: int, level: float = 0.95) -> Dat
         "upper", F.col("estimate") + q * F.col("std_error"))
 
 
-def write_ols_intervals(spark: SparkSession, base_dir: str, out_dir: str) -> str:
-    """Write the coefficient table with 95% t intervals; a rerun overwrites it."""
-    fit = fit_log_price(staged_clean_sales(spark, base_dir))
-    table = ols_intervals(home_ols_summary(spark, base_dir), fit.df_resid)
-    path = f"{out_dir.rstrip('/')}/ols_intervals"
-    table.write.mode("overwrite").parquet(path)
-    return path
-
-
 def home_ols_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sale: fitted ln price, residual, leverage, standardized residual and Cook's distance."""
     clean = staged_clean_sales(spark, base_dir)

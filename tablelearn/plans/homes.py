@@ -15,7 +15,7 @@ from tablelearn.operators.profile import (column_summary, correlation_pairs, mis
                                           nzv_report)
 from tablelearn.operators.quantiles import exact_quantiles, exact_quantiles_wide
 from tablelearn.operators.sampling import bootstrap_counts, modulo_folds, stratified_split
-from tablelearn.sources.homes import NUMERIC_COLUMNS, SALE_COLUMNS, clean_sales, staged_clean_sales
+from tablelearn.sources.homes import NUMERIC_COLUMNS, SALE_COLUMNS, clean_sales, staged_clean_sales, write_sales_tables
 from tablelearn.session import scratch_folder
 from tablelearn.sources.readers import read_table
 from tablelearn.sources.sales_table import SalesTable
@@ -43,8 +43,12 @@ def _with_clean(body: str) -> str:
 
 
 def home_sales_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current, accepted row per sale (latest delivery wins; copies count once)."""
-    return clean_sales(spark, base_dir)
+    """One current, accepted row per sale (latest delivery wins; copies count once).
+
+    The clean table and the rejected sales with their reason are written under the
+    checkpoint folder; the clean one is returned from there.
+    """
+    return spark.read.parquet(write_sales_tables(spark, base_dir, scratch_folder(spark, "sales_ingest"))["clean"])
 
 
 def home_column_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_sample_superset(spark, sf01):
 
 def test_digit_classifier_accuracy(spark, sf01):
     from pyspark.sql import functions as F
-    from tablelearn.plans.digits import digit_classifier
+    from tablelearn.plans.digit_networks import digit_classifier
     out = digit_classifier(spark, sf01).cache()
     acc = out.agg(F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     assert acc >= 0.8
