@@ -14,6 +14,7 @@ and enter a suffix array once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +61,9 @@ class RepeatTree:
 
     def __init__(self, stretches: list[tuple[bytes, int]], length: int):
         places = [(k, i) for k, (_, n) in enumerate(stretches) for i in range(n)]
+        starts = [stretches[k][0][i:i + length] for k, i in places]
+        times = Counter(starts)
+        places = [place for place, start in zip(places, starts) if times[start] > 1]   # others begin no repeat
         suffixes = [stretches[k][0][i:] for k, i in places]
         order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         self.places = [places[j] for j in order]
