@@ -108,7 +108,7 @@ def home_elastic_net_cv(spark: SparkSession, base_dir: str, seed: int = SEED) ->
         one_se = int(np.flatnonzero(mse <= mse[best] + se[best])[0])
         rows += [(alpha, float(lam), float(m), float(s), j == one_se) for j, (lam, m, s) in
                  enumerate(zip(lambdas, mse, se))]
-    overall = min(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][1], rows[i][0]))
+    overall = min(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][1], -rows[i][0]))
     rows = [(a, lam, m, s, i == overall, one) for i, (a, lam, m, s, one) in enumerate(rows)]
     return spark.createDataFrame(rows, "alpha double, lambda double, cv_mse double, cv_se double, "
                                        "is_min boolean, is_1se boolean")
