@@ -63,26 +63,27 @@ class Tree:
 
         The list begins with the full tree. Of equal weakest links all go at once.
         """
-        n = len(self.left)
-        cut_at = np.where(np.array(self.left) < 0, 0.0, np.inf)
-        sequence, level = [], 0.0
+        cut_at = [0.0 if left < 0 else np.inf for left in self.left]
+        inner = [i for i, left in enumerate(self.left) if left >= 0]
+        sequence: list[tuple[float, int, float]] = []
+        level = 0.0
         while True:
-            saved, splits = np.zeros(n), np.zeros(n)
-            for i in reversed(range(n)):     # children come after their parents
-                if np.isinf(cut_at[i]):
-                    below = [self.left[i], self.left[i] + 1]
-                    saved[i], splits[i] = self.gain[i] + saved[below].sum(), 1 + splits[below].sum()
-            link = np.where(splits > 0, saved / np.maximum(splits, 1), np.inf)
-            if link.min() > level * (1 + 1e-12):
-                sequence.append((level, int(splits[0]), float(saved[0])))
-                if not splits[0]:
-                    return cut_at, sequence
-                level = float(link.min())
-            cut_at[link <= level * (1 + 1e-12)] = level
-            for i in range(n):               # nothing is left below a node that was cut
-                if self.left[i] >= 0 and cut_at[i] <= level:
-                    below = [self.left[i], self.left[i] + 1]
-                    cut_at[below] = np.minimum(cut_at[below], cut_at[i])
+            saved, splits = [0.0] * len(cut_at), [0] * len(cut_at)
+            inner = [i for i in inner if cut_at[i] == np.inf]
+            for i in reversed(inner):            # children come after their parents
+                a = self.left[i]
+                saved[i], splits[i] = self.gain[i] + saved[a] + saved[a + 1], 1 + splits[a] + splits[a + 1]
+            least = min((saved[i] / splits[i] for i in inner), default=np.inf)
+            if least > level * (1 + 1e-12):
+                sequence.append((level, splits[0], float(saved[0])))
+                if not inner:
+                    return np.array(cut_at), sequence
+                level = float(least)
+            for i in inner:                      # nothing is left below a node that is cut
+                if cut_at[i] == level or saved[i] <= level * (1 + 1e-12) * splits[i]:
+                    cut_at[i] = level
+                    for child in (self.left[i], self.left[i] + 1):
+                        cut_at[child] = min(cut_at[child], level)
 
 
 def _node_sums(rows: DataFrame, trees: list[Tree], open_nodes: list[list[int]], width: int, bins: int) -> np.ndarray:
@@ -195,10 +196,13 @@ def pruning_table(train: DataFrame, label: Column, binning: Binning, folds: int
     scores = []
     for m in range(1, folds + 1):
         own = left_out[:, starts[m]:starts[m + 1]]
-        if own[0].sum():
+        for i in reversed(range(own.shape[1])):     # from the leaves up to the root
+            if trees[m].left[i] >= 0:
+                own[:, i] = own[:, trees[m].left[i]] + own[:, trees[m].left[i] + 1]
+        if own[0, 0]:
             cut_at, _ = trees[m].pruning_order()
             share = errors[m] / errors[0] if errors[m] else 1.0
-            scores.append([pruned_error(trees[m], cut_at, own, level * share) / own[0].sum() for level in typical])
+            scores.append([pruned_error(trees[m], cut_at, own, level * share) / own[0, 0] for level in typical])
     variance = errors[0] / tree.rows[0] if errors[0] else 1.0
     cv = np.array(scores).reshape(-1, len(levels)) / variance
     mean = cv.mean(axis=0) if len(cv) else np.zeros(len(levels))
@@ -211,11 +215,7 @@ def pruning_table(train: DataFrame, label: Column, binning: Binning, folds: int
 
 
 def pruned_error(tree: Tree, cut_at: np.ndarray, held: np.ndarray, level: float) -> float:
-    """Squared error of left-out rows, given per leaf, when the tree is pruned at ``level``."""
-    held = held.copy()
-    for i in reversed(range(len(tree.left))):
-        if tree.left[i] >= 0:
-            held[:, i] = held[:, tree.left[i]] + held[:, tree.left[i] + 1]
+    """Squared error of left-out rows, given as sums per node, when the tree is pruned at ``level``."""
     error, waiting = 0.0, [0]
     while waiting:
         i = waiting.pop()
