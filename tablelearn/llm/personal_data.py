@@ -1,8 +1,9 @@
 """Personal data in texts: fixed formats, and further spans learned from weak labels.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their formats. For looser candidates (long numbers, spelled-out addresses,
-handles) several labelers vote: format rules, a word list and the words nearby.
+their formats. For looser candidates (names, street addresses, bank accounts,
+keys and passwords, long numbers, spelled-out e-mail addresses, handles) several
+labelers vote: format rules, gazetteers and the words nearby.
 Expectation-maximisation estimates how reliable each labeler is from how often
 votes occur together over the whole corpus, and a logistic model of span
 features learns from the resulting probabilities. Only counts of vote and
@@ -22,24 +23,50 @@ from pyspark.sql import functions as F
 from tablelearn.llm.documents import read_documents
 from tablelearn.session import stage
 
-KINDS = ("email", "ip", "card", "phone", "number", "spelled", "handle")
+KINDS = ("email", "ip", "card", "phone", "account", "secret", "spelled", "handle", "address", "name", "number")
 # Each pattern takes a whole run of characters at once and then looks for the rest, so no run is read twice.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9]++((?:\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LOOSE = {
-    "number": re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}(?![0-9A-Za-z])"),
-    "spelled": re.compile(r"\b[A-Za-z0-9._-]{2,40} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{2,40} ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z]{2,10}\b"),
-    "handle": re.compile(r"(?<![A-Za-z0-9._%+@-])@[A-Za-z][A-Za-z0-9_]{2,30}\b"),
-}
-#: Words that announce contact or account details, in the corpus languages.
+_UPPER, _LOWER = "A-ZÀ-ÖØ-Þ", "a-zß-öø-ÿ"
+# Candidates count only where no letter or digit comes before; checking that afterwards is faster than in the patterns.
+_LOOSE = (
+    ("account", re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
+    ("secret", re.compile(r"\b[A-Za-z0-9_-]{16,}")),
+    ("spelled", re.compile(r"\b[A-Za-z0-9._-]{2,40} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{2,40} ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z]{2,10}\b")),
+    ("handle", re.compile(r"@(?<![._%+@-]@)[A-Za-z][A-Za-z0-9_]{2,30}\b")),
+    ("address", re.compile(rf"[0-9]{{1,5}} (?:[{_UPPER}][{_LOWER}]+ ){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Court|Square)\b")),
+    ("address", re.compile(rf"[{_UPPER}][{_LOWER}]+(?:straße|strasse|weg|platz|allee|gasse) [0-9]{{1,4}}\b")),
+    ("address", re.compile(rf"(?:rue|Rue|boulevard|Boulevard|calle|Calle|avenida|Avenida|plaza|Plaza)(?: (?:de|del|des|du|la|las|los))* [{_UPPER}]\w+(?:,? [0-9]{{1,4}})?\b")),
+    ("name", re.compile(rf"[{_UPPER}][{_LOWER}]+\.?(?: [{_UPPER}][{_LOWER}]+){{1,3}}\b")),
+    ("number", re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}(?![0-9A-Za-z])")),
+)
+_SPELLED_AT = re.compile(r"[\[(](?:at|AT)[\])]")
+#: Words that announce contact or account details, credentials, people or places, in the corpus languages.
 CUES = frozenset("""
-    account call card cell contact contacto correo courriel email fax iban kontakt konto mail mobile mobil
-    passport phone reach ssn tel telefon telefono telephone teléfono téléphone
+    account address adresse api apikey auth call card cell clave contact contacto contraseña correo courriel dirección
+    domicilio email fax habite iban key konto kontakt kennwort lives llave mail mobile mobil name nom nombre
+    passport passwd password passwort patient phone pwd reach schlüssel secret signed ssn tel telefon telefono telephone
+    teléfono téléphone token wohnt
 """.split())
-LABELERS = ("format", "grouping", "cue", "neighbour")
-FEATURES = ("intercept", "digits", "separators", "long", "cue", "neighbour", "number", "spelled", "handle")
+#: Forms of address before a person's name.
+TITLES = frozenset("""
+    Doctor Doña Dr Frau Herr Madame Mademoiselle Miss Mister Mlle Mme Monsieur Mr Mrs Ms Prof Professor Señor Señora Sr Sra
+""".split())
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = frozenset("""
+    Alejandro Alexander Ana Andreas Andrew Anna Anne Anthony Antonio Barbara Brigitte Camille Carlos Carmen Catherine
+    Charles Charlotte Christian Christine Christopher Claudia Daniel David Diego Elena Elizabeth Emily Emma Fernando
+    Francisco François Françoise Hans Heike Isabel Isabelle Jacques James Javier Jean Jennifer Jessica John Jorge Joseph
+    José Juan Julia Julie Jürgen Karen Karin Karl Klaus Laura Linda Louis Lucía Luis Léa Manuel Marie Marta Martin Mary
+    María Matthew Michael Michel Miguel Monika Nathalie Nicolas Olivier Pablo Patricia Patrick Paul Pedro Peter Petra
+    Philippe Pierre Pilar Rafael Richard Robert Sabine Sandra Sarah Sophie Stefan Stéphane Susan Susanne Thomas Ursula
+    Uwe William Wolfgang
+""".split())
+LABELERS = ("format", "grouping", "gazetteer", "cue", "neighbour")
+FEATURES = ("intercept", "typical", "separators", "long", "cue", "neighbour", *KINDS[4:])
+NO_OPINION, NO, YES = range(3)
 EM_PASSES = 50
 
 
@@ -66,25 +93,56 @@ def format_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
+def _is_account(text: str) -> bool:
+    """Whether the check digits of an international bank account number hold."""
+    plain = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def _opinions(kind: str, found: str, before: str) -> tuple[int, int, int] | None:
+    """Votes by format, grouping and gazetteer on one candidate; None if it is no candidate after all."""
+    vote = lambda holds: YES if holds else NO
+    digits = sum(map(str.isdigit, found))
+    if kind == "number":
+        usual = re.search(r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}$|\d{3}-\d{2}-\d{4}$", found)
+        return vote(9 <= digits <= 15 and any(c in " ().-" for c in found[1:-1])), vote(usual), NO_OPINION
+    if kind == "account":
+        return vote(_is_account(found)), vote(" " in found), NO_OPINION
+    if kind == "secret":
+        # Random strings change between letters and digits all the time; words with a number attached do not.
+        changes = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", found))
+        return (vote(changes >= 4), vote(re.search(r"[=:]\s*[\"']?$", before)), NO_OPINION) if changes else None
+    if kind == "address":
+        return vote(digits), NO_OPINION, NO_OPINION
+    if kind == "name":
+        first, second = (found.replace(".", "").split() + [""])[:2]
+        if first not in TITLES and first not in GIVEN_NAMES:
+            return None
+        return vote(first in TITLES), NO_OPINION, vote(first in GIVEN_NAMES or second in GIVEN_NAMES)
+    return vote(kind == "spelled"), NO_OPINION, NO_OPINION
+
+
 def loose_candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
-    """(kind, start, end, votes, features) of candidates outside ``taken``; votes are base 3: no opinion, no, yes."""
-    for kind, pattern in _LOOSE.items():
-        if kind != "number" and not ("@" in text if kind == "handle" else "[" in text or "(" in text):
+    """(kind, start, end, votes, features) of candidates outside ``taken`` and each other; votes are digits to base 3."""
+    fixed = bytearray(len(text))
+    for _, a, b in taken:
+        fixed[a:b] = b"\1" * (b - a)
+    covered = bytearray(fixed)
+    for kind, pattern in _LOOSE:
+        if kind == "handle" and "@" not in text or kind == "spelled" and not _SPELLED_AT.search(text):
             continue
         for m in pattern.finditer(text):
             a, b = m.span()
-            if any(a < end and start < b for _, start, end in taken):
+            before = text[max(0, a - 40):a]
+            opinions = None if before[-1:].isalnum() or 1 in covered[a:b] else _opinions(kind, m[0], before)
+            if opinions is None:
                 continue
-            digits, around = sum(map(str.isdigit, m[0])), text[max(0, a - 40):a].lower()
-            words = re.findall(r"[^\W\d_]+", around)[-4:]
-            separators, cue = any(c in " ().-" for c in m[0][1:-1]), any(w in CUES for w in words)
-            neighbour = any(-60 < a - end < 60 or -60 < start - b < 60 for _, start, end in taken)
-            votes = (
-                2 if kind == "spelled" or kind == "number" and 9 <= digits <= 15 and separators else 1,
-                0 if kind != "number" else 2 if re.search(r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}$|\d{3}-\d{2}-\d{4}$", m[0]) else 1,
-                2 if cue else 0 if words else 1,
-                2 if neighbour else 0)
-            features = (digits >= 9, separators, b - a > 19, cue, neighbour, kind == "number", kind == "spelled", kind == "handle")
+            covered[a:b] = b"\1" * (b - a)
+            words = re.findall(r"[^\W\d_]+", before.lower())[-4:]
+            cue, neighbour = any(w in CUES for w in words), 1 in fixed[max(0, a - 60):b + 60]
+            votes = (*opinions, YES if cue else NO_OPINION if kind != "number" and words else NO, YES if neighbour else NO_OPINION)
+            features = (opinions[0] == YES, any(c in " ().-" for c in m[0][1:-1]), b - a > 19, cue, neighbour,
+                        *(kind == k for k in KINDS[4:]))
             yield (KINDS.index(kind), a, b, sum(v * 3**i for i, v in enumerate(votes)), sum(f << i for i, f in enumerate(features)))
 
 
@@ -137,7 +195,7 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     found = stage(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         scan, "doc_id bigint, found array<struct<kind:int,start:int,end:int,votes:int,features:int>>"), "personal-data")
-    # At most 3^4 vote patterns times 2^8 feature patterns come back.
+    # At most 3^5 vote patterns times 2^5 feature patterns of each kind come back.
     patterns = (found.select(F.explode("found").alias("f")).where("f.votes >= 0")
                 .groupBy("f.votes", "f.features").agg(F.count("*").alias("n")).toPandas())
     accepted = []
