@@ -45,8 +45,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         part, filled = TaskContext.get().partitionId(), {}
         for batch in batches:
             ids, starts = [], []
-            for text, source in zip(batch.column("text"), batch.column("source").to_pylist()):
-                ids.append(bpe.encode(text.as_py() or "") + end)
+            encoded = bpe.encode_all(text.as_py() for text in batch.column("text"))
+            for text_ids, source in zip(encoded, batch.column("source").to_pylist()):
+                ids.append(text_ids + end)
                 starts.append(filled.get(source, 0))
                 filled[source] = starts[-1] + len(ids[-1]) // bpe.dtype.itemsize
             yield pa.RecordBatch.from_arrays(

@@ -47,12 +47,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
         lengths = bpe.token_bytes()
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
-            for i, text in enumerate(batch.column("text")):
+            encoded = bpe.encode_all(text.as_py() for text in batch.column("text"))
+            for i, (text, ids) in enumerate(zip(batch.column("text"), encoded)):
                 text = text.as_py() or ""
                 data = np.frombuffer(text.encode(), np.uint8)
                 breaks = np.flatnonzero(data == 10) + 1
                 section_ends = breaks if len(breaks) and breaks[-1] == len(data) else np.r_[breaks, len(data)]
-                ends = np.cumsum(lengths[np.frombuffer(bpe.encode(text), bpe.dtype)])
+                ends = np.cumsum(lengths[np.frombuffer(ids, bpe.dtype)])
                 chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][section_ends]
                 starts = np.r_[0, chars[:-1]]
                 for column, values in zip(columns, (np.full(len(chars), i), np.arange(len(chars)), starts, chars - starts,

@@ -1,7 +1,7 @@
 """Token ids of byte-level BPE vocabularies stored as ``tokenizers`` JSON files.
 
-The merges run in ``tiktoken``, which gives the same ids several times faster;
-pieces between word boundaries are remembered, since most of them come again.
+Texts are cut into pieces at word boundaries, many texts at once. Each distinct
+piece is encoded once, by ``tiktoken``, and remembered for the texts to come.
 """
 
 from __future__ import annotations
@@ -10,17 +10,57 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same split for texts of ASCII and Latin letters and common punctuation only.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-_SIMPLE_TEXT = re.compile(rf"[\t-\r -~¡¿«»·§{_LATIN}]*")
-_SIMPLE_SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\t-\r {_LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+#: Texts of ASCII, Latin letters and common punctuation only, which are cut by byte values.
+_SIMPLE_TEXT = re.compile(r"[\t-\r -~¡¿«»·§À-ÖØ-öø-ÿ]*")
+_END, _WHITE, _LETTER, _DIGIT, _OTHER, _FOLLOWING = range(6)
 CACHED_PIECES = 600_000
+CHUNK_CHARS = 8_000_000
+
+
+def _kinds() -> np.ndarray:
+    """Kind of character that each UTF-8 byte of a simple text begins."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    kinds[0] = _END
+    kinds[[*range(9, 14), 32]] = _WHITE
+    kinds[[*range(65, 91), *range(97, 123), 0xC3]] = _LETTER
+    kinds[48:58] = _DIGIT
+    kinds[0x80:0xC0] = _FOLLOWING
+    return kinds
+
+
+_KIND = _kinds()
+
+
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """Where ``SPLIT`` begins new pieces in the bytes of simple texts that each end with a zero byte.
+
+    The zero bytes are pieces of their own.
+    """
+    kind = _KIND[data]
+    following = np.flatnonzero(kind == _FOLLOWING)
+    kind[following] = kind[following - 1]
+    new = np.ones(len(data), bool)
+    new[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == _END)
+    # The last of the white characters before a word stands alone, or joins the word if it is a space.
+    words = np.flatnonzero((kind[:-1] == _WHITE) & (kind[1:] > _WHITE)) + 1
+    new[words - 1] = True
+    new[words[data[words - 1] == 32]] = False
+    marks = np.flatnonzero(new & (data == 39))
+    after, second = data[marks + 1], data[np.minimum(marks + 2, len(data) - 1)]
+    short = np.isin(after, np.frombuffer(b"stmd", np.uint8))
+    long = ((after == 114) | (after == 118)) & (second == 101) | (after == 108) & (second == 108)   # re, ve, ll
+    new[marks[short | long] + 1] = False
+    new[marks[short] + 2] = True
+    new[marks[long] + 3] = True
+    return np.flatnonzero(new)
 
 
 def default_tokenizer() -> str:
@@ -35,7 +75,7 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class ByteBpe(dict):
-    """Encodes texts to packed little-endian ids (``dtype``); maps each remembered piece to its ids."""
+    """Encodes texts to packed little-endian ids (``dtype``); maps each remembered piece, as bytes, to its ids."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -49,7 +89,9 @@ class ByteBpe(dict):
         self.special = tuple(special)
         self.dtype = np.dtype("<u2" if self.encoding.max_token_value < 65536 else "<u4")
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: bytes) -> bytes:
+        if piece == b"\0":   # the end of a text
+            return b""
         if len(self) >= CACHED_PIECES:
             self.clear()
         ids = array(self.dtype.char, self.encode_piece(piece)).tobytes()
@@ -58,9 +100,49 @@ class ByteBpe(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if _SIMPLE_TEXT.fullmatch(text) and not any(s in text for s in self.special):
-            return b"".join(map(self.__getitem__, _SIMPLE_SPLIT.findall(text)))
-        return np.array(self.encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of each text; a null text has none."""
+        out: list[bytes] = []
+        simple: list[int] = []
+        waiting: list[str] = []
+        chars = 0
+        for text in texts:
+            text = text or ""
+            if _SIMPLE_TEXT.fullmatch(text) and not any(s in text for s in self.special):
+                simple.append(len(out))
+                waiting.append(text)
+                chars += len(text)
+                out.append(b"")
+            else:
+                out.append(np.array(self.encoding.encode(text, allowed_special="all"), self.dtype).tobytes())
+            if chars >= CHUNK_CHARS:
+                self._encode_simple(waiting, simple, out)
+                simple, waiting, chars = [], [], 0
+        if simple:
+            self._encode_simple(waiting, simple, out)
+        return out
+
+    def _encode_simple(self, texts: list[str], places: list[int], out: list[bytes]) -> None:
+        """Put the ids of simple texts into their places of ``out``."""
+        joined = ("\0".join(texts) + "\0").encode()
+        data = np.frombuffer(joined, np.uint8)
+        starts = piece_starts(data)
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(joined)]).dictionary_encode()
+        _, limits, content = pieces.dictionary.buffers()
+        limits = np.frombuffer(limits, np.int32, len(pieces.dictionary) + 1).tolist()
+        content = content.to_pybytes()
+        ids = [self[content[a:b]] for a, b in zip(limits, limits[1:])]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+        known, which = np.frombuffer(b"".join(ids), self.dtype), pieces.indices.to_numpy()
+        n = sizes[which]
+        ends = np.cumsum(n)
+        tokens = known[np.repeat((np.cumsum(sizes) - sizes)[which] - ends + n, n) + np.arange(ends[-1])].tobytes()
+        bounds = ends[data[starts] == 0] * self.dtype.itemsize
+        for place, a, b in zip(places, np.append(0, bounds[:-1]).tolist(), bounds.tolist()):
+            out[place] = tokens[a:b]
 
     def token_bytes(self) -> np.ndarray:
         """Length in bytes of each id's text."""

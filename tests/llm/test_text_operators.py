@@ -39,6 +39,14 @@ def test_ids_equal_the_tokenizers_library(reference):
         assert np.frombuffer(bpe.encode(t), bpe.dtype).tolist() == reference(t).ids
 
 
+def test_many_texts_at_once_equal_the_plain_tokenizer():
+    bpe, draw = load_tokenizer(default_tokenizer()), random.Random(4)
+    parts = [" ", "  ", "\n", "\t", "\r\n", "'", "'s", "'ll", "'re", "'v", "e", "l", "s", "É", "·", "«", "9", "12", "!", "--", "日"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)] + [None, "", "a\0b", "<|endoftext|> x"]
+    for text, ids in zip(texts, bpe.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, bpe.dtype).tolist() == bpe.encoding.encode(text or "", allowed_special="all"), text
+
+
 def test_packing_holds_every_token_once_without_padding(spark, odd, reference):
     rows = ODD + [(10 + i, f"text {i} " * (i * 7 % 200), "abc"[i % 3], "x") for i in range(300)]
     pieces = packing.pack_documents(spark.createDataFrame(rows, SCHEMA), partition_tokens=20_000).collect()
@@ -181,6 +189,22 @@ def test_fixed_formats_equal_their_patterns(spark):
     assert 3 in got[1] and got[2] == got[3] == [] and len(got) == 33
 
 
+def test_loose_personal_data_is_found_and_plain_numbers_are_not(spark):
+    # All people, places, accounts and credentials are made up for the test.
+    planted = ["token = \"9f8e7d6c5b4a39281706f5e4d3c2b1a0\"", "konto DE89 3704 0044 0532 0130 00", "contact Mrs. Laura Fairweather",
+               "address 12 Willow Creek Road", "Adresse Lindenstraße 14", "mail ann [at] example.org", "tel 555-123-4567"]
+    clean = ["a lot of 1234567890123456 grains", "The River Bank was closed", "a-very-long-hyphenated-word", "it took 20 Long days", None, ""]
+    rows = [(i, f"So much for that: {t} and more.") for i, t in enumerate(planted * 20)]
+    rows += [(1000 + i, t) for i, t in enumerate(clean * 20)]
+    got = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]]
+           for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    missed = {planted[i % len(planted)] for i in got if i < 1000 and not got[i]}
+    wrong = {clean[(i - 1000) % len(clean)] for i in got if i >= 1000 and got[i]}
+    assert (missed, wrong) == (set(), set())
+    start = len("So much for that: ")
+    assert got[1] == [(start + len("konto "), start + len(planted[1]))]
+
+
 @pytest.mark.parametrize("label", [None, "en"])
 def test_unlabelled_texts_with_letters_are_kept(spark, label):
     # Texts made up for the test. The label, where there is one, is on a document that training never sees.
