@@ -1,4 +1,4 @@
-"""What the fitted price model relies on: shuffled predictors, and price as living area changes."""
+"""What fitted price models rely on: shuffled predictors, price as living area changes, and interactions."""
 
 import os
 
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.keyed import keyed_uniform
+from tablelearn.operators.interactions import interaction_strength
 from tablelearn.operators.ranking import rank_by_draw
 from tablelearn.plans.home_learners import fit_price_model, price_split
 from tablelearn.plans.home_linear import PRICE_NOMINAL, PRICE_NUMERIC
+from tablelearn.plans.home_local import fit_price_forest
 from tablelearn.plans.homes import SEED
 from tablelearn.session import scratch_folder, stage
 
@@ -80,3 +82,10 @@ def home_partial_dependence(spark: SparkSession, base_dir: str, points: int = 20
     individual_curves(model, train, "gr_liv_area", grid).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).groupBy("gr_liv_area").agg(F.avg("predicted_price").alias("pdp"),
                                                                F.avg("centred").alias("centred_pdp"))
+
+
+def home_interaction_strength(spark: SparkSession, base_dir: str, points: int = 100, seed: int = SEED) -> DataFrame:
+    """How much each predictor's effect on the price depends on the others, in a random forest of the training sales."""
+    train = price_split(spark, base_dir, seed).filter(F.col("split") == "train")
+    return interaction_strength(train, "sale_id", PRICE_NUMERIC + PRICE_NOMINAL, fit_price_forest(train, seed=seed),
+                                points, seed)
