@@ -29,11 +29,20 @@ FROM digests JOIN kept USING (text_sha256)
 """
 
 
+#: Texts per bucket of an index, about 100 MB of digests; small corpora still get LEAST_BUCKETS.
+BUCKET_TEXTS = 2_000_000
+LEAST_BUCKETS = 16
+
+
+def buckets_for(texts: int) -> int:
+    return max(LEAST_BUCKETS, -(-texts // BUCKET_TEXTS))
+
+
 def open_index(spark: SparkSession, path: str, buckets: int) -> str:
     """Register the digest index stored at ``path`` (created when absent); returns its table name.
 
-    ``buckets`` is fixed for the life of an index: about one per 100 MB of
-    digests expected (2 million texts).
+    ``buckets`` is fixed for the life of an index; :func:`buckets_for` gives it
+    for the number of texts expected.
     """
     table = f"digest_index_{zlib.crc32(path.encode()):08x}"
     spark.sql(f"""
@@ -61,16 +70,18 @@ def add_batch(digests: DataFrame, index: str, buckets: int) -> None:
     unseen.repartition(buckets, "digest").select("digest", "keep_id", "group_size").write.insertInto(index)
 
 
-def mark_copies(docs: DataFrame, buckets: int = 16) -> DataFrame:
+def mark_copies(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """One row per document with the keeper of its text.
 
-    ``docs`` enters a fresh index as one batch. Returns ``doc_id``, ``keep_id``,
+    ``docs`` enters a fresh index as one batch, with ``buckets`` by the number of
+    rows unless given. Returns ``doc_id``, ``keep_id``,
     ``group_size`` (rows with that text), ``kept`` and ``text_sha256``. Rows that
     repeat the keeper's ``doc_id`` with its text are one document and are all
     kept; other columns of ``docs`` are ignored. An empty table gives no rows.
     """
     spark = docs.sparkSession
     digests = stage(text_digests(docs), "text-digests")
+    buckets = buckets or buckets_for(digests.count())
     index = open_index(spark, scratch_folder(spark, "digest-index"), buckets)
     add_batch(digests, index, buckets)
     known = spark.table(index)
@@ -79,7 +90,7 @@ def mark_copies(docs: DataFrame, buckets: int = 16) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def drop_copies(docs: DataFrame, buckets: int = 16) -> DataFrame:
+def drop_copies(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """The rows of ``docs`` whose text has no keeper with a larger ``doc_id``, all columns unchanged."""
     dropped = mark_copies(docs, buckets).where(~F.col("kept")).select(
         F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_digest"))

@@ -189,6 +189,10 @@ def test_fixed_formats_equal_their_patterns(spark):
     assert 3 in got[1] and got[2] == got[3] == [] and len(got) == 33
 
 
+def test_index_buckets_grow_with_the_corpus():
+    assert [exact_dedup.buckets_for(n) for n in (0, 32_000_000, 32_000_001, 10**10)] == [16, 16, 17, 5000]
+
+
 def test_loose_personal_data_is_found_and_plain_numbers_are_not(spark):
     # All people, places, accounts and credentials are made up for the test.
     planted = ["token = \"9f8e7d6c5b4a39281706f5e4d3c2b1a0\"", "konto DE89 3704 0044 0532 0130 00", "contact Mrs. Laura Fairweather",
