@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tablelearn.operators import neighbours as NB
 from tablelearn.operators.neighbours import nearest_neighbours
 from tablelearn.plans import digit_neighbours as DN
 from tablelearn.plans import home_neighbours as HN
@@ -54,6 +55,23 @@ def test_gower_knn_matches_brute_force(spark):
         assert np.allclose([d for d, _ in mine], [d for d, _ in want])
 
 
+def test_queries_visit_only_cells_within_reach(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    cand = [(i, [float(v) for v in p]) for i, p in enumerate(rng.normal(size=(6000, 3)))]
+    queries = [(10_000 + i, [float(v) for v in p]) for i, p in enumerate(rng.normal(size=(60, 3)))]
+    schema = "id long, vec array<double>"
+    sent = []
+    whole = NB._best_k
+    monkeypatch.setattr(NB, "_best_k", lambda local, k: sent.append(local.count()) or whole(local, k))
+    got = NB.nearest_neighbours(spark.createDataFrame(queries, schema), spark.createDataFrame(cand, schema), 5,
+                                block_rows=10).collect()
+    by_q = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
+        by_q.setdefault(r.query_id, []).append(r.neighbour_id)
+    assert by_q == _brute(queries, cand, 5)
+    assert sent[0] < 60 * 5 * 4
+
+
 def test_knn_classifier_k1_is_nearest_label(spark, sf001):
     from tablelearn.sources.digits import accepted_images
     train = accepted_images(spark, sf001, "train")
