@@ -72,6 +72,20 @@ def test_queries_visit_only_cells_within_reach(spark, monkeypatch):
     assert sent[0] < 60 * 5 * 4
 
 
+def test_mixed_points_with_nulls_match_in_cells_and_blocks(spark):
+    rng = np.random.default_rng(6)
+
+    def rows(first, n):
+        return [(first + i, [None if rng.random() < 0.1 else float(v) for v in rng.integers(0, 50, 2)],
+                 [None if rng.random() < 0.1 else "abcdef"[v] for v in rng.integers(0, 6, 2)]) for i in range(n)]
+
+    schema = "id long, num array<double>, cat array<string>"
+    queries, cand = spark.createDataFrame(rows(0, 80), schema), spark.createDataFrame(rows(1000, 900), schema)
+    cells, blocks = [{(r.query_id, r.rank): (r.neighbour_id, round(r.distance, 12)) for r in NB.nearest_neighbours(
+        queries, cand, 4, "gower", [49.0, 49.0], block_rows=size).collect()} for size in (5, 1000)]
+    assert len(cells) == 320 and cells == blocks
+
+
 def test_knn_classifier_k1_is_nearest_label(spark, sf001):
     from tablelearn.sources.digits import accepted_images
     train = accepted_images(spark, sf001, "train")
