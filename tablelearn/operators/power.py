@@ -5,91 +5,98 @@ The normal profile log-likelihood of a power lambda is
     -n/2 log(var_lambda) + (lambda - 1) * J
 
 where ``var_lambda`` is the population variance of the transformed values and
-``J`` the sum of log Jacobian terms (independent of lambda). Every column is
-unpivoted once; each refinement evaluates a grid of lambdas for all columns
-in one aggregate (``var_pop`` merges partial moments stably), and the next
-grid zooms in around each column's best point. Three passes of 41 points
-over [-5, 5] give a resolution of about 0.0006.
+``J`` the sum of log Jacobian terms (independent of lambda). Rows are packed
+once; each refinement evaluates a grid of lambdas for all columns in one pass
+of matrix operations, and the next grid zooms in around each column's best
+point. Three passes of 41 points over [-5, 5] give a resolution of about
+0.0006. Values are transformed relative to a typical value of their column, so
+the sums of their squares lose no digits.
 """
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.passes import add_up, packed
 from tablelearn.operators.profile import to_long
 
 LOW, HIGH = -5.0, 5.0
 POINTS = 41
 PASSES = 3
+CHUNK_ROWS = 4096
 
 
-def yeo_johnson(x, lam, mixed_signs):
-    """Yeo-Johnson transform up to a constant shift.
+def _powers(logs: np.ndarray, power: np.ndarray, typical: float) -> np.ndarray:
+    """(e^(power log) - e^(power typical)) / power for every value and power; its limit where a power is 0."""
+    flat = np.abs(power) < 1e-12
+    safe = np.where(flat, 1.0, power)
+    out = np.exp(np.outer(logs - typical, safe))
+    out -= 1.0
+    out *= np.exp(safe * typical) / safe
+    out[:, flat] = (logs - typical)[:, None]
+    return out
 
-    The variance ignores a common shift, so the ``-1`` of each branch is kept
-    only when a column has values on both sides of zero; otherwise dropping
-    it avoids cancelling a tiny power against 1 for strongly negative powers.
-    """
-    pos_c = F.when(mixed_signs, F.lit(1.0) / lam).otherwise(F.lit(0.0))
-    neg_c = F.when(mixed_signs, F.lit(1.0) / (2.0 - lam)).otherwise(F.lit(0.0))
-    pos = F.when(F.abs(lam) < 1e-12, F.log1p(x)).otherwise(F.pow(x + 1.0, lam) / lam - pos_c)
-    neg = F.when(F.abs(lam - 2.0) < 1e-12, -F.log1p(-x)).otherwise(
-        -F.pow(1.0 - x, 2.0 - lam) / (2.0 - lam) + neg_c)
-    return F.when(x >= 0, pos).otherwise(neg)
 
+def yeo_johnson(x: np.ndarray, lam: np.ndarray, typical: float) -> np.ndarray:
+    """Yeo-Johnson transforms (values x lambdas) up to a constant shift.
 
-def box_cox(x, lam):
-    """Box-Cox transform up to the constant shift ``-1/lambda``."""
-    return F.when(F.abs(lam) < 1e-12, F.log(x)).otherwise(F.pow(x, lam) / lam)
+    ``typical`` is a typical signed log(1 + |x|) of values with one sign, and 0 where both signs occur.
+    """
+    out, negative = np.empty((len(x), len(lam))), x < 0
+    out[~negative] = _powers(np.log1p(x[~negative]), lam, typical)
+    out[negative] = -_powers(np.log1p(-x[negative]), 2.0 - lam, -typical)
+    return out
 
 
-def _grid(centres: DataFrame, step: float) -> DataFrame:
-    """(column_name, family, lam) points centre + i*step within [LOW, HIGH]."""
-    half = (POINTS - 1) // 2
-    offs = F.sequence(F.lit(-half), F.lit(half))
-    g = centres.select("column_name", "family", F.explode(offs).alias("_i"), "centre")
-    lam = F.col("centre") + F.col("_i") * F.lit(step)
-    return g.select("column_name", "family", lam.alias("lam")).filter(
-        (F.col("lam") >= LOW - 1e-9) & (F.col("lam") <= HIGH + 1e-9))
+def box_cox(x: np.ndarray, lam: np.ndarray, typical: float) -> np.ndarray:
+    """Box-Cox transforms (values x lambdas) up to a constant shift; ``typical`` is a typical log(x)."""
+    return _powers(np.log(x), lam, typical)
 
 
 def power_lambdas(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows (column_name, yeo_johnson_lambda, box_cox_lambda); null for constant columns and for
     Box-Cox where a value is not positive."""
-    spark = df.sparkSession
-    long = to_long(df, columns).filter(F.col("value").isNotNull() & ~F.isnan("value")).cache()
-    info = long.groupBy("column_name").agg(
+    long = to_long(df, columns).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    info = {r.column_name: r for r in long.groupBy("column_name").agg(
         F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("j_yj"),
-        F.sum(F.when(F.col("value") > 0, F.log("value"))).alias("j_bc"))
-    info = info.withColumn("constant", F.col("lo") == F.col("hi")).cache()
-    families = F.explode(F.array(
-        F.struct(F.lit("yj").alias("family"), F.lit(True).alias("ok")),
-        F.struct(F.lit("bc").alias("family"), (F.col("lo") > 0).alias("ok"))))
-    # One row per (column, family): a small table.
-    centres = (info.filter(~F.col("constant")).select("column_name", families.alias("f"))
-               .filter("f.ok").select("column_name", "f.family", F.lit((LOW + HIGH) / 2).alias("centre")))
+        F.sum(F.signum("value") * F.log1p(F.abs("value"))).alias("yj"),
+        F.sum(F.when(F.col("value") > 0, F.log("value"))).alias("bc")).collect()}
+    # Per searched column and family: the transform, the sum of log Jacobian terms and a typical log.
+    searched = {}
+    for i, c in enumerate(columns):
+        if c in info and info[c].lo != info[c].hi:
+            r = info[c]
+            searched[i, "yj"] = yeo_johnson, r.yj, 0.0 if r.lo < 0 <= r.hi else r.yj / r.n
+            if r.lo > 0:
+                searched[i, "bc"] = box_cox, r.bc, r.bc / r.n
+    best = {key: (LOW + HIGH) / 2 for key in searched}
     step = (HIGH - LOW) / (POINTS - 1)
-    best = None
-    for _ in range(PASSES):
-        grid = _grid(centres, step)
-        # The grid is columns x families x POINTS rows: bounded by the column list.
-        signs = info.select("column_name", ((F.col("lo") < 0) & (F.col("hi") >= 0)).alias("mixed"))
-        pts = long.join(F.broadcast(grid.join(signs, "column_name")), "column_name")
-        t = F.when(F.col("family") == "yj", yeo_johnson(F.col("value"), F.col("lam"), F.col("mixed"))).otherwise(
-            box_cox(F.col("value"), F.col("lam")))
-        var = pts.groupBy("column_name", "family", "lam").agg(F.var_pop(t).alias("var"))
-        scored = var.join(F.broadcast(info.select("column_name", "n", "j_yj", "j_bc")), "column_name")
-        jac = F.when(F.col("family") == "yj", F.col("j_yj")).otherwise(F.col("j_bc"))
-        ll = -F.col("n") / 2.0 * F.log(F.col("var")) + (F.col("lam") - 1.0) * jac
-        scored = scored.withColumn("ll", F.when(F.col("var") > 0, ll))
-        w = Window.partitionBy("column_name", "family").orderBy(F.col("ll").desc_nulls_last(), F.abs("lam"))
-        best = scored.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
-            "column_name", "family", F.col("lam").alias("centre")).cache()
-        best.count()
-        centres = best
-        step = step * 2.0 / (POINTS - 1)
-    wide = best.groupBy("column_name").agg(
-        F.max(F.when(F.col("family") == "yj", F.col("centre"))).alias("yeo_johnson_lambda"),
-        F.max(F.when(F.col("family") == "bc", F.col("centre"))).alias("box_cox_lambda"))
-    names = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(wide, "column_name", "left").select("column_name", "yeo_johnson_lambda", "box_cox_lambda")
+    offsets = np.arange(POINTS) - (POINTS - 1) // 2
+    blocks = packed(df.select(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in columns])
+                              .alias("x")), len(columns))
+    try:
+        for _ in range(PASSES if searched else 0):
+            grids = {key: centre + offsets * step for key, centre in best.items()}
+
+            def sums(block):
+                total = np.zeros((len(grids), 2, POINTS))
+                for at in range(0, len(block["x"]), CHUNK_ROWS):
+                    rows = block["x"][at:at + CHUNK_ROWS]
+                    for own, ((i, family), lam) in zip(total, grids.items()):
+                        transform, _, typical = searched[i, family]
+                        t = transform(rows[~np.isnan(rows[:, i]), i], lam, typical)
+                        own += t.sum(axis=0), np.einsum("ij,ij->j", t, t)
+                return total.ravel()
+
+            found = add_up(blocks, len(grids) * 2 * POINTS, sums).reshape(-1, 2, POINTS)
+            for (key, lam), (first, second) in zip(grids.items(), found):
+                n = info[columns[key[0]]].n
+                var = second / n - (first / n) ** 2
+                usable = (var > 0) & (lam >= LOW - 1e-9) & (lam <= HIGH + 1e-9)
+                fit = np.where(usable, -n / 2.0 * np.log(np.where(usable, var, 1.0)) + (lam - 1.0) * searched[key][1], -np.inf)
+                best[key] = float(lam[np.lexsort((np.abs(lam), -fit))[0]])
+            step = step * 2.0 / (POINTS - 1)
+    finally:
+        blocks.unpersist()
+    return df.sparkSession.createDataFrame([(c, best.get((i, "yj")), best.get((i, "bc"))) for i, c in enumerate(columns)],
+                                           "column_name string, yeo_johnson_lambda double, box_cox_lambda double")

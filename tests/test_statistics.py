@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from tablelearn.operators.power import power_lambdas
 from tablelearn.plans import employees as P
 from tablelearn.plans import home_models as M
 from tablelearn.plans.homes import CLEAN_SALES_SQL
@@ -107,3 +108,17 @@ def test_design_matrix_properties(spark, sf01):
     income = dm[dm.feature == "monthly_income"].value
     assert abs(income.mean()) < 1e-9 and math.isclose(income.std(ddof=1), 1.0, rel_tol=1e-9)
     assert dm.value.notna().all()
+
+
+def test_power_of_values_far_from_zero(spark):
+    x = np.exp(np.random.default_rng(8).normal(0.0, 1e-3, 3000)) * 1e6
+    row = power_lambdas(spark.createDataFrame([(float(v),) for v in x], "v double"), ["v"]).first()
+
+    def loglik(lam):
+        # Relative to the mean log, so that no digits cancel.
+        logs = np.log1p(x)
+        t = np.expm1(lam * (logs - logs.mean())) / lam
+        return -len(x) / 2 * (np.log(t.var()) + 2 * lam * logs.mean()) + (lam - 1) * logs.sum()
+
+    grid = np.linspace(-5, 5, 2000)
+    assert loglik(row.yeo_johnson_lambda) >= max(map(loglik, grid)) - 1e-3
