@@ -72,6 +72,27 @@ def test_queries_visit_only_cells_within_reach(spark, monkeypatch):
     assert sent[0] < 60 * 5 * 4
 
 
+def test_wide_vectors_visit_only_cells_within_reach(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(20, 30)) * 20
+    cand = [(i, [float(v) for v in np.round(centres[i % 20] + rng.normal(size=30))]) for i in range(2000)]
+    cand += [(5000 + i, cand[i % 3][1]) for i in range(60)]  # many equal points
+    queries = [(10_000 + i, [float(v) for v in np.round(centres[i % 20] + rng.normal(size=30))]) for i in range(40)]
+    queries += [(20_000 + i, cand[i][1]) for i in range(3)]
+    schema = "id long, vec array<double>"
+    found = []
+    whole = NB._best_k
+    monkeypatch.setattr(NB, "_best_k", lambda local, k: found.append(local.count()) or whole(local, k))
+    monkeypatch.setattr(NB, "GROUP_VALUES", 60)  # two queries meet a cell at a time
+    got = NB.nearest_neighbours(spark.createDataFrame(queries, schema), spark.createDataFrame(cand, schema), 5,
+                                block_rows=10).collect()
+    by_q = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
+        by_q.setdefault(r.query_id, []).append(r.neighbour_id)
+    assert by_q == _brute(queries, cand, 5)
+    assert found[0] < 43 * 5 * 4
+
+
 def test_mixed_points_with_nulls_match_in_cells_and_blocks(spark):
     rng = np.random.default_rng(6)
 
