@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators.medoids import assign_medoids, clara
 from tablelearn.operators.neighbours import nearest_neighbours
+from tablelearn.session import stage
 from tablelearn.sources.digits import accepted_images
 
 DIGITS = list(range(10))
@@ -25,7 +26,8 @@ def _points(df: DataFrame) -> DataFrame:
 
 def knn_votes(train: DataFrame, test: DataFrame, k: int) -> DataFrame:
     """Per test image: label, majority digit of its k nearest (ties to the smaller), share and first neighbour."""
-    nn = nearest_neighbours(_points(test), _points(train), k)
+    train, test = (stage(df.select("image_id", "label", "pixels"), "digit_points") for df in (train, test))
+    nn = stage(nearest_neighbours(_points(test), _points(train), k), "digit_neighbours")
     labels = train.select(F.col("image_id").alias("neighbour_id"), F.col("label").alias("n_label"))
     voted = nn.join(labels, "neighbour_id")
     counts = voted.groupBy("query_id", "n_label").agg(F.count("*").alias("votes"))
