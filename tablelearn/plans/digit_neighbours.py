@@ -88,14 +88,14 @@ def digit_neighbours_approx(spark: SparkSession, base_dir: str, k: int = 10, com
     candidates are then re-ranked by their exact pixel distance, computed
     in the JVM.
     """
-    train = accepted_images(spark, base_dir, "train").select("image_id", "pixels")
-    test = accepted_images(spark, base_dir, "test").select("image_id", "pixels")
+    train, test = (stage(accepted_images(spark, base_dir, split).select("image_id", "pixels"), "digit_points")
+                   for split in ("train", "test"))
     pca = PCA(k=components, inputCol="features", outputCol="scores").fit(
         train.select(array_to_vector("pixels").alias("features")))
 
     def project(df):
         scored = pca.transform(df.select("image_id", array_to_vector("pixels").alias("features")))
-        return scored.select(F.col("image_id").alias("id"), vector_to_array("scores").alias("vec"))
+        return stage(scored.select(F.col("image_id").alias("id"), vector_to_array("scores").alias("vec")), "digit_scores")
 
     cand = nearest_neighbours(project(test), project(train), widen * k)
     pairs = (cand.select("query_id", "neighbour_id")
